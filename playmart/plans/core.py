@@ -164,3 +164,67 @@ def songplays_fact(spark: SparkSession, root: str) -> DataFrame:
 def compacted_songs(spark: SparkSession, root: str) -> DataFrame:
     """The songs dimension when every record of a file counts."""
     return _schema(spark, root, first_per_file=False).songs
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+SCAN_SONGS_SQL = "SELECT file_path, line_no, num_songs, artist_id, artist_latitude, artist_longitude, artist_location, artist_name, song_id, title, duration, year, present_keys FROM song_records"
+
+SCAN_LOGS_SQL = "SELECT * FROM events"
+
+FILTER_PLAYS_SQL = "SELECT * FROM plays"
+
+FIRST_RECORD_SQL = """
+SELECT file_path, line_no, line FROM song_lines WHERE line <> ''
+QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY line_no) = 1
+"""
+
+GATE_FIRST_RECORDS_SQL = """
+SELECT file_path, line_no, accepted_song, accepted_artist,
+       list_filter(['song_id', 'title', 'artist_id', 'year', 'duration', 'artist_name', 'artist_location',
+                    'artist_latitude', 'artist_longitude'], lambda k: NOT list_contains(present_keys, k)) AS missing_keys
+FROM gated
+"""
+
+CONFORM_PLAYS_SQL = "SELECT file_path, line_no, user_id, level, sessionId AS session_id FROM plays"
+
+EPOCH_TO_TIMESTAMP_SQL = "SELECT file_path, line_no, ts, epoch_ms(ts) AS start_time FROM events"
+
+EVENT_TIME_PARTS_SQL = """
+SELECT file_path, line_no, epoch_ms(ts) AS start_time, hour(epoch_ms(ts)) AS hour, day(epoch_ms(ts)) AS day,
+       weekofyear(epoch_ms(ts)) AS week, month(epoch_ms(ts)) AS month,
+       CAST(isodow(epoch_ms(ts)) - 1 AS VARCHAR) AS weekday
+FROM events WHERE ts IS NOT NULL
+"""
+
+SONGS_DIMENSION_SQL = "SELECT * FROM songs"
+ARTISTS_DIMENSION_SQL = "SELECT * FROM artists"
+USERS_DIMENSION_SQL = "SELECT * FROM users"
+TIME_DIMENSION_SQL = "SELECT * FROM time_dim"
+LOOKUP_SQL = "SELECT * FROM lookup"
+MATCHED_PLAYS_SQL = "SELECT file_path, line_no, song, artist, length, song_id, artist_id FROM matched"
+
+FIND_SONG_SQL = """
+SELECT p.song, p.artist, p.length, l.song_id, l.artist_id
+FROM (SELECT DISTINCT song, artist, length FROM plays) p
+JOIN lookup l ON p.song = l.title AND p.artist = l.name AND p.length = l.duration
+"""
+
+NULLIFY_SONG_YEAR_SQL = """
+SELECT song_id, year AS year_before, CASE WHEN year >= 1000 THEN year END AS year,
+       coalesce(year < 1000, false) AS changed
+FROM songs_raw
+"""
+
+NUMBER_LOG_LINES_SQL = """
+SELECT file_path, line_no, CAST(row_number() OVER (ORDER BY file_path, line_no) AS BIGINT) AS row_id FROM log_lines
+"""
+
+COMPACTED_SONGS_SQL = """
+, compacted AS (
+  SELECT song_id, title, artist_id, year, duration FROM song_records
+  WHERE list_has_all(present_keys, ['song_id', 'title', 'artist_id', 'year', 'duration'])
+  QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY file_path, line_no) = 1
+)
+SELECT song_id, title, artist_id, CASE WHEN year >= 1000 THEN year END AS year, duration FROM compacted
+"""

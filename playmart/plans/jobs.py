@@ -382,3 +382,161 @@ def delimited_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     write_delimited(loaded_songplays(spark, root), path)
     return read_delimited(spark, path, LOADED_SONGPLAYS_SCHEMA)
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+STAR_SCHEMA_ETL_SQL = "SELECT * FROM songplays"
+
+LOG_LOAD_SQL = "SELECT * FROM staged"
+
+LOAD_AUDIT_SQL = """
+SELECT 'song_files' AS table_name, 'files_found' AS metric, count(DISTINCT file_path) AS value FROM song_lines
+UNION ALL SELECT 'log_files', 'files_found', count(DISTINCT file_path) FROM log_lines
+UNION ALL SELECT 'songs', 'records_skipped', count(*) FILTER (WHERE NOT accepted_song) FROM gated
+UNION ALL SELECT 'songs', 'years_nulled', count(*) FILTER (WHERE year < 1000) FROM songs_raw
+UNION ALL SELECT 'songs', 'rows', count(*) FROM songs
+UNION ALL SELECT 'artists', 'records_skipped', count(*) FILTER (WHERE accepted_song AND NOT accepted_artist) FROM gated
+UNION ALL SELECT 'artists', 'rows', count(*) FROM artists
+UNION ALL SELECT 'time', 'rows_offered', count(*) FROM plays
+UNION ALL SELECT 'time', 'duplicates_removed', (SELECT count(*) FROM plays) - count(*) FROM time_dim
+UNION ALL SELECT 'time', 'rows', count(*) FROM time_dim
+UNION ALL SELECT 'users', 'rows_offered', count(*) FROM plays
+UNION ALL SELECT 'users', 'duplicates_removed', (SELECT count(*) FROM plays) - count(*) FROM users
+UNION ALL SELECT 'users', 'rows', count(*) FROM users
+UNION ALL SELECT 'songplays', 'rows_offered', count(*) FROM staged
+UNION ALL SELECT 'songplays', 'duplicates_removed', (SELECT count(*) FROM staged) - count(*) FROM songplays
+UNION ALL SELECT 'songplays', 'rows', count(*) FROM songplays
+"""
+
+PRIMARY_KEY_REPORT_SQL = """
+, keyed AS (
+  SELECT 'time' AS table_name, strftime(start_time, '%Y-%m-%d %H:%M:%S.%g') AS key_value FROM plays
+  UNION ALL SELECT 'users', CAST(user_id AS VARCHAR) FROM plays
+  UNION ALL SELECT 'songs', song_id FROM gated WHERE accepted_song
+  UNION ALL SELECT 'artists', artist_id FROM gated WHERE accepted_artist
+  UNION ALL SELECT 'loaded_songplays', CAST(id AS VARCHAR) FROM loaded_songplays
+  UNION ALL SELECT 'loaded_users', CAST(user_id AS VARCHAR) FROM loaded_users
+)
+SELECT table_name, key_value, count(*) AS occurrences FROM keyed
+GROUP BY table_name, key_value HAVING count(*) > 1 OR key_value IS NULL
+"""
+
+_SONG_CANDIDATES_SQL = """
+, song_candidates AS (
+  SELECT file_path, line_no, song_id, title, artist_id, year, duration FROM gated WHERE accepted_song
+), existing AS (
+  SELECT song_id, title, artist_id, year, duration FROM song_candidates WHERE file_path >= 'song_data/N'
+  QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY file_path, line_no) = 1
+)
+"""
+INSERT_SONGS_SQL = _SONG_CANDIDATES_SQL + """
+SELECT * FROM existing
+UNION ALL
+SELECT song_id, title, artist_id, year, duration FROM songs_raw WHERE song_id NOT IN (SELECT song_id FROM existing)
+"""
+
+INSERT_ARTISTS_SQL = """
+, existing AS (
+  SELECT artist_id, artist_name AS name, artist_location AS location, artist_latitude AS latitude,
+         artist_longitude AS longitude
+  FROM gated WHERE accepted_artist AND file_path >= 'song_data/N'
+  QUALIFY row_number() OVER (PARTITION BY artist_id ORDER BY file_path, line_no) = 1
+)
+SELECT * FROM existing
+UNION ALL
+SELECT * FROM artists WHERE artist_id NOT IN (SELECT artist_id FROM existing)
+"""
+
+INSERT_USERS_SQL = """
+SELECT user_id, first_name, last_name, gender, level FROM loaded_users
+UNION ALL
+SELECT CAST(user_id AS BIGINT), first_name, last_name, gender, level FROM users
+WHERE user_id NOT IN (SELECT user_id FROM loaded_users WHERE user_id IS NOT NULL)
+"""
+
+INSERT_TIME_SQL = """
+, earlier AS (SELECT DISTINCT start_time FROM loaded_songplays WHERE start_time IS NOT NULL),
+all_instants AS (SELECT start_time FROM earlier UNION SELECT start_time FROM time_dim)
+SELECT start_time, CAST(hour(start_time) AS INTEGER) AS hour, CAST(day(start_time) AS INTEGER) AS day,
+       CAST(weekofyear(start_time) AS INTEGER) AS week, CAST(month(start_time) AS INTEGER) AS month,
+       CAST(isodow(start_time) - 1 AS VARCHAR) AS weekday
+FROM all_instants
+"""
+
+INSERT_SONGPLAYS_SQL = """
+, firsts AS (
+  SELECT start_time, CAST(user_id AS BIGINT) AS user_id, level, song_id, artist_id, session_id, location,
+         user_agent, min(id) AS staged_id
+  FROM staged GROUP BY ALL
+), fresh AS (
+  SELECT f.* FROM firsts f WHERE NOT EXISTS (
+    SELECT 1 FROM loaded_songplays o
+    WHERE o.start_time IS NOT DISTINCT FROM f.start_time AND o.user_id IS NOT DISTINCT FROM f.user_id
+      AND o.level IS NOT DISTINCT FROM f.level AND o.song_id IS NOT DISTINCT FROM f.song_id
+      AND o.artist_id IS NOT DISTINCT FROM f.artist_id AND o.session_id IS NOT DISTINCT FROM f.session_id
+      AND o.location IS NOT DISTINCT FROM f.location AND o.user_agent IS NOT DISTINCT FROM f.user_agent)
+)
+SELECT * FROM loaded_songplays
+UNION ALL
+SELECT (SELECT max(id) FROM loaded_songplays) + row_number() OVER (ORDER BY staged_id) AS id,
+       start_time, user_id, level, song_id, artist_id, session_id, location, user_agent
+FROM fresh
+"""
+
+BULK_APPEND_SQL = """
+SELECT user_id, first_name, last_name, gender, level FROM loaded_users
+UNION ALL
+SELECT CAST(user_id AS BIGINT), firstName, lastName, gender, level FROM plays
+"""
+
+MERGE_USER_LEVELS_SQL = """
+, latest AS (
+  SELECT CAST(user_id AS BIGINT) AS user_id, level FROM plays WHERE user_id IS NOT NULL AND level IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY start_time DESC, file_path DESC, line_no DESC) = 1
+), known AS (SELECT * FROM loaded_users WHERE user_id IS NOT NULL)
+SELECT coalesce(k.user_id, CAST(n.user_id AS BIGINT)) AS user_id,
+       CASE WHEN k.user_id IS NOT NULL THEN k.first_name ELSE n.first_name END AS first_name,
+       CASE WHEN k.user_id IS NOT NULL THEN k.last_name ELSE n.last_name END AS last_name,
+       CASE WHEN k.user_id IS NOT NULL THEN k.gender ELSE n.gender END AS gender,
+       coalesce(l.level, CASE WHEN k.user_id IS NOT NULL THEN k.level ELSE n.level END) AS level
+FROM known k FULL OUTER JOIN users n ON k.user_id = n.user_id
+LEFT JOIN latest l ON l.user_id = coalesce(k.user_id, CAST(n.user_id AS BIGINT))
+UNION ALL SELECT * FROM loaded_users WHERE user_id IS NULL
+"""
+
+_FACT_GROUPS_SQL = """
+, fact_groups AS (
+  SELECT *, min(id) OVER (PARTITION BY start_time, user_id, level, song_id, artist_id, session_id, location, user_agent) AS keep
+  FROM loaded_songplays
+)
+"""
+DELETE_DUPLICATE_IDS_SQL = _FACT_GROUPS_SQL + """
+SELECT id, start_time, user_id, level, song_id, artist_id, session_id, location, user_agent
+FROM fact_groups WHERE id = keep OR id IS NULL
+"""
+
+DEDUPE_LOADED_FACT_SQL = """
+SELECT min(id) AS id, start_time, user_id, level, song_id, artist_id, session_id, location, user_agent,
+       count(*) AS copies
+FROM loaded_songplays
+GROUP BY start_time, user_id, level, song_id, artist_id, session_id, location, user_agent
+"""
+
+SCAN_LOADED_FACT_SQL = "SELECT * FROM loaded_songplays"
+
+DELIMITED_ROUNDTRIP_SQL = """
+SELECT id, start_time, user_id, NULLIF(level, 'null') AS level, NULLIF(song_id, 'null') AS song_id,
+       NULLIF(artist_id, 'null') AS artist_id, session_id, NULLIF(location, 'null') AS location,
+       NULLIF(user_agent, 'null') AS user_agent
+FROM loaded_songplays
+"""
+
+RECONCILE_REPLAYS_SQL = """
+SELECT o.id AS loaded_id, n.id AS new_id
+FROM loaded_songplays o JOIN songplays n
+  ON o.start_time IS NOT DISTINCT FROM n.start_time AND o.user_id IS NOT DISTINCT FROM n.user_id
+ AND o.level IS NOT DISTINCT FROM n.level AND o.song_id IS NOT DISTINCT FROM n.song_id
+ AND o.artist_id IS NOT DISTINCT FROM n.artist_id AND o.session_id IS NOT DISTINCT FROM n.session_id
+ AND o.location IS NOT DISTINCT FROM n.location AND o.user_agent IS NOT DISTINCT FROM n.user_agent
+"""

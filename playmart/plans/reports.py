@@ -420,3 +420,214 @@ def retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return counts.join(sizes, "cohort_week").select("cohort_week", "week_offset", "users", "cohort_size")
 
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+PLAYS_PER_HOUR_SQL = """
+SELECT CAST(hour(start_time) AS INTEGER) AS hour, level, count(*) AS plays, count(DISTINCT user_id) AS listeners
+FROM songplays GROUP BY ALL
+"""
+
+TOP_SONGS_SQL = """
+, counts AS (SELECT song_id, count(*) AS plays FROM songplays WHERE song_id IS NOT NULL GROUP BY song_id),
+ranked AS (SELECT *, row_number() OVER (ORDER BY plays DESC, song_id) AS rank FROM counts)
+SELECT CAST(r.rank AS INTEGER) AS rank, r.song_id, r.plays, s.title, s.artist_id, a.name
+FROM ranked r LEFT JOIN songs s USING (song_id) LEFT JOIN artists a ON a.artist_id = s.artist_id
+WHERE r.rank <= 10
+"""
+
+TOP_ARTISTS_SQL = """
+, counts AS (SELECT artist_id, count(*) AS plays, count(DISTINCT user_id) AS listeners
+             FROM songplays WHERE artist_id IS NOT NULL GROUP BY artist_id),
+ranked AS (SELECT *, row_number() OVER (ORDER BY plays DESC, artist_id) AS rank FROM counts)
+SELECT CAST(r.rank AS INTEGER) AS rank, r.artist_id, a.name, r.plays, r.listeners
+FROM ranked r LEFT JOIN artists a USING (artist_id) WHERE r.rank <= 10
+"""
+
+DAILY_PLAYS_BY_LEVEL_SQL = """
+SELECT CAST(start_time AS DATE) AS play_date, level, count(*) AS plays, count(DISTINCT user_id) AS listeners
+FROM songplays GROUP BY ALL
+"""
+
+DAILY_ACTIVE_USERS_SQL = """
+SELECT CAST(epoch_ms(ts) AS DATE) AS event_date, count(DISTINCT userId) AS active_users,
+       count(DISTINCT userId) FILTER (WHERE page = 'NextSong') AS listening_users, count(*) AS events
+FROM events WHERE userId IS NOT NULL AND userId <> '' GROUP BY 1
+"""
+
+SONG_POPULARITY_SQL = """
+, stats AS (SELECT song_id, count(*) AS plays, count(DISTINCT user_id) AS listeners, max(start_time) AS last_played
+            FROM songplays WHERE song_id IS NOT NULL GROUP BY song_id)
+SELECT s.song_id, s.title, coalesce(t.plays, 0) AS plays, coalesce(t.listeners, 0) AS listeners, t.last_played
+FROM songs s LEFT JOIN stats t USING (song_id)
+"""
+
+PLAYS_PER_LOCATION_SQL = """
+SELECT location, count(*) AS plays, count(DISTINCT user_id) AS listeners,
+       count(*) FILTER (WHERE level = 'paid') AS paid_plays
+FROM songplays GROUP BY location
+"""
+
+SONGS_BY_DECADE_SQL = """
+SELECT CAST(floor(year / 10) * 10 AS INTEGER) AS decade, count(*) AS songs, count(DISTINCT artist_id) AS artists,
+       avg(duration) AS avg_duration
+FROM songs GROUP BY 1
+"""
+
+LISTENING_TIME_PER_USER_SQL = """
+SELECT user_id, CAST(start_time AS DATE) AS play_date, count(*) AS plays, sum(length) AS seconds,
+       count(*) FILTER (WHERE length IS NULL) AS unknown_length
+FROM distinct_play_lines GROUP BY ALL
+"""
+
+USER_ACTIVITY_SPAN_SQL = """
+SELECT user_id, min(start_time) AS first_play, max(start_time) AS last_play, count(*) AS plays,
+       count(DISTINCT CAST(start_time AS DATE)) AS active_days, count(DISTINCT sessionId) AS sessions,
+       count(DISTINCT level) AS levels
+FROM distinct_play_lines GROUP BY user_id
+"""
+
+TOP_SONGS_PER_DAY_SQL = """
+, counts AS (SELECT CAST(start_time AS DATE) AS play_date, song_id, count(*) AS plays
+             FROM songplays WHERE song_id IS NOT NULL GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY play_date ORDER BY plays DESC, song_id) AS rank FROM counts)
+SELECT play_date, CAST(rank AS INTEGER) AS rank, song_id, plays FROM ranked WHERE rank <= 3
+"""
+
+RETENTION_COHORTS_SQL = """
+, weeks AS (SELECT DISTINCT user_id, CAST(date_trunc('week', start_time) AS DATE) AS week
+            FROM plays WHERE user_id IS NOT NULL),
+cohorts AS (SELECT user_id, min(week) AS cohort_week FROM weeks GROUP BY user_id),
+sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM cohorts GROUP BY cohort_week)
+SELECT c.cohort_week, CAST((w.week - c.cohort_week) / 7 AS INTEGER) AS week_offset, count(*) AS users,
+       any_value(s.cohort_size) AS cohort_size
+FROM weeks w JOIN cohorts c USING (user_id) JOIN sizes s USING (cohort_week)
+GROUP BY 1, 2
+"""
+
+PLAYS_CALENDAR_ROLLUP_SQL = """
+, parts AS (SELECT p.user_id, p.level, t.month, t.weekday FROM songplays p JOIN time_dim t USING (start_time))
+SELECT CAST(CASE grouping(month, weekday) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INTEGER) AS grouping_level,
+       month, weekday, count(*) AS plays, count(DISTINCT user_id) AS listeners,
+       count(*) FILTER (WHERE level = 'paid') AS paid_plays
+FROM parts GROUP BY ROLLUP (month, weekday)
+"""
+
+_MATCH_KEYS_SQL = """
+, match_keys AS (SELECT DISTINCT title, name, duration FROM lookup),
+flagged AS (
+  SELECT p.*, EXISTS (SELECT 1 FROM match_keys k WHERE p.song IS NOT DISTINCT FROM k.title
+                      AND p.artist IS NOT DISTINCT FROM k.name AND p.length IS NOT DISTINCT FROM k.duration) AS matched
+  FROM {plays} p
+)
+"""
+
+SESSION_STATS_SQL = _MATCH_KEYS_SQL.format(plays="distinct_play_lines") + """
+SELECT user_id, sessionId AS session_id, count(*) AS plays,
+       count(DISTINCT CASE WHEN song IS NOT NULL THEN (song, artist, length) END) AS songs,
+       count(*) FILTER (WHERE matched) AS matched, min(start_time) AS first_play, max(start_time) AS last_play,
+       epoch_us(max(start_time) - min(start_time)) / 60000000.0 AS minutes
+FROM flagged GROUP BY 1, 2
+"""
+
+MATCH_RATE_BY_DAY_SQL = _MATCH_KEYS_SQL.format(plays="plays") + """
+SELECT CAST(start_time AS DATE) AS play_date, count(*) AS plays, count(*) FILTER (WHERE matched) AS matched,
+       (count(*) FILTER (WHERE matched)) / count(*) AS match_rate
+FROM flagged GROUP BY 1
+"""
+
+UNMATCHED_SONGS_SQL = """
+SELECT song, artist, length, count(*) AS plays, count(DISTINCT user_id) AS listeners,
+       coalesce(bool_or(song IN (SELECT title FROM songs WHERE title IS NOT NULL)), false) AS title_known
+FROM matched WHERE song_id IS NULL GROUP BY song, artist, length
+"""
+
+NEAR_MISS_PLAYS_SQL = """
+SELECT m.file_path, m.line_no, m.song, m.artist, m.length, l.song_id, l.title, l.name, l.duration
+FROM matched m JOIN lookup l
+  ON lower(trim(m.song, ' \t\n\r' || chr(11) || chr(12))) = lower(trim(l.title, ' \t\n\r' || chr(11) || chr(12)))
+ AND lower(trim(m.artist, ' \t\n\r' || chr(11) || chr(12))) = lower(trim(l.name, ' \t\n\r' || chr(11) || chr(12)))
+ AND abs(l.duration - m.length) <= 0.01
+WHERE m.song_id IS NULL
+"""
+
+CATALOGUE_FANOUT_SQL = """
+, groups AS (SELECT title, name, duration, list_sort(list(song_id)) AS song_ids, count(*) AS songs
+             FROM lookup GROUP BY title, name, duration HAVING count(*) >= 2)
+SELECT g.title, g.name, g.duration, g.song_ids, g.songs,
+       (SELECT count(*) FROM plays p WHERE p.song IS NOT DISTINCT FROM g.title AND p.artist IS NOT DISTINCT FROM g.name
+          AND p.length IS NOT DISTINCT FROM g.duration) AS plays
+FROM groups g
+"""
+
+ARTIST_CONFLICTS_SQL = """
+, stats AS (SELECT artist_id, count(DISTINCT (artist_name, artist_location, artist_latitude, artist_longitude)) AS variants,
+                   count(*) AS records FROM gated WHERE accepted_artist GROUP BY artist_id)
+SELECT s.artist_id, s.variants, s.records, a.name, a.location, a.latitude, a.longitude
+FROM stats s JOIN artists a USING (artist_id) WHERE s.variants > 1
+"""
+
+SONG_ID_CONFLICTS_SQL = """
+SELECT song_id, count(*) AS records, count(DISTINCT (title, artist_id, year, duration)) AS variants,
+       list_sort(list(file_path)) AS files, min(file_path) AS kept_file
+FROM gated WHERE accepted_song GROUP BY song_id HAVING count(*) > 1
+"""
+
+REPLAYED_LINES_SQL = """
+SELECT arg_min(file_path, (file_path, line_no)) AS first_file, arg_min(line_no, (file_path, line_no)) AS first_line_no,
+       count(*) AS copies, arg_max(file_path, (file_path, line_no)) AS last_file
+FROM log_lines WHERE line <> '' GROUP BY line HAVING count(*) > 1
+"""
+
+LATE_EVENTS_SQL = """
+, dated AS (SELECT file_path, line_no, CAST(epoch_ms(ts) AS DATE) AS event_date,
+                   CAST(regexp_extract(file_path, '(\\d{4}-\\d{2}-\\d{2})-events', 1) AS DATE) AS file_date
+            FROM events WHERE ts IS NOT NULL)
+SELECT file_path, line_no, event_date, file_date, CAST(file_date - event_date AS INTEGER) AS days_late
+FROM dated WHERE event_date <> file_date
+"""
+
+PAGE_COUNTS_BY_DAY_SQL = """
+SELECT CAST(epoch_ms(ts) AS DATE) AS event_date, page, auth, count(*) AS events,
+       count(DISTINCT CASE WHEN userId <> '' THEN userId END) AS users,
+       count(*) FILTER (WHERE userId IS NULL OR userId = '') AS anonymous
+FROM events GROUP BY 1, 2, 3
+"""
+
+USER_LEVEL_HISTORY_SQL = """
+, ordered AS (
+  SELECT user_id, start_time, level,
+         lag(level) OVER (PARTITION BY user_id ORDER BY start_time, file_path, line_no) AS prev_level,
+         file_path, line_no
+  FROM distinct_play_lines WHERE level IS NOT NULL
+), numbered AS (
+  SELECT *, sum(CASE WHEN prev_level IS NULL OR prev_level <> level THEN 1 ELSE 0 END)
+             OVER (PARTITION BY user_id ORDER BY start_time, file_path, line_no) AS period_no
+  FROM ordered
+), periods AS (
+  SELECT user_id, CAST(period_no AS INTEGER) AS period_no, any_value(level) AS level, min(start_time) AS valid_from,
+         count(*) AS plays
+  FROM numbered GROUP BY 1, 2
+)
+SELECT user_id, period_no, level, valid_from,
+       lead(valid_from) OVER (PARTITION BY user_id ORDER BY period_no) AS valid_to, plays
+FROM periods
+"""
+
+PAID_CONVERSIONS_SQL = """
+, ordered AS (
+  SELECT user_id, start_time, level, row_number() OVER (PARTITION BY user_id ORDER BY start_time, file_path, line_no) AS seq
+  FROM plays WHERE user_id IS NOT NULL AND level IS NOT NULL
+), first_free AS (
+  SELECT user_id, min(seq) AS free_seq FROM ordered WHERE level = 'free' GROUP BY user_id
+), conv AS (
+  SELECT o.user_id, min(o.seq) AS paid_seq, any_value(f.free_seq) AS free_seq
+  FROM ordered o JOIN first_free f ON o.user_id = f.user_id AND o.seq > f.free_seq
+  WHERE o.level = 'paid' GROUP BY o.user_id
+)
+SELECT c.user_id, f.start_time AS first_free, p.start_time AS converted_at,
+       epoch_us(p.start_time - f.start_time) / 3600000000.0 AS hours_to_convert
+FROM conv c JOIN ordered f ON f.user_id = c.user_id AND f.seq = c.free_seq
+JOIN ordered p ON p.user_id = c.user_id AND p.seq = c.paid_seq
+"""
