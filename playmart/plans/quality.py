@@ -149,7 +149,7 @@ def catalogue_quality_report(spark: SparkSession, root: str) -> DataFrame:
 LOG_QUALITY_REPORT_SQL = """
 , flagged AS (
   SELECT line, line = '' AS is_empty,
-         coalesce(json_valid(line) AND json_type(line) = 'OBJECT', false) AS is_object
+         CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS is_object
   FROM log_lines
 ), counted AS (
   SELECT count(*) AS lines,
@@ -187,7 +187,7 @@ UNION ALL SELECT 'late_events', late_events FROM late
 CATALOGUE_QUALITY_REPORT_SQL = """
 , flagged AS (
   SELECT file_path, line, line = '' AS is_empty,
-         coalesce(json_valid(line) AND json_type(line) = 'OBJECT', false) AS is_object
+         CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS is_object
   FROM song_lines
 ), counted AS (
   SELECT count(*) AS lines,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from playmart.plans import core, jobs, reports
+from playmart.plans import core, jobs, quality, reports
 from playmart.plans.reference_sql import over_star_views
 from tests.conftest import assert_same_bag, data_dir
 
@@ -69,6 +69,8 @@ CASES = [
     ("page_counts_by_day", reports.page_counts_by_day, reports.PAGE_COUNTS_BY_DAY_SQL),
     ("user_level_history", reports.user_level_history, reports.USER_LEVEL_HISTORY_SQL),
     ("paid_conversions", reports.paid_conversions, reports.PAID_CONVERSIONS_SQL),
+    ("log_quality_report", quality.log_quality_report, quality.LOG_QUALITY_REPORT_SQL),
+    ("catalogue_quality_report", quality.catalogue_quality_report, quality.CATALOGUE_QUALITY_REPORT_SQL),
 ]
 
 
