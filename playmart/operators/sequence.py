@@ -87,3 +87,23 @@ def running_count(
     totals = totals.select("_seg", *keys, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     joined = tagged.join(totals, ["_seg", *keys], "left")
     return joined.select(*df.columns, (F.col("_local") + F.col("_offset")).alias(name))
+
+
+def running_max_before(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    column: str,
+    name: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name`` = largest ``column`` among the strictly earlier rows of the key (NULL for the first)."""
+    keys, order = list(keys), list(order)
+    seg = segment(df, keys, order, partitions)
+    local = Window.partitionBy("_seg", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    tagged = seg.withColumn("_local", F.max(column).over(local))
+    tops = seg.groupBy("_seg", *keys).agg(F.max(column).alias("_top"))
+    earlier = Window.partitionBy(*keys).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+    tops = tops.select("_seg", *keys, F.max("_top").over(earlier).alias("_before"))
+    joined = tagged.join(tops, ["_seg", *keys], "left")
+    return joined.select(*df.columns, F.greatest("_local", "_before").alias(name))
