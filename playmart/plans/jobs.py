@@ -23,9 +23,10 @@ from playmart.operators.keyed import (
     keep_last,
     null_safe_condition,
 )
-from playmart.plans import loads, star
+from playmart.plans import incremental, loads, star
 from playmart.schemas import BUSINESS_COLUMNS
 from playmart.session import new_run_dir
+from playmart.sources.lines import read_json_tree
 from playmart.tables import RawTables
 from playmart.warehouse import Warehouse, insert_new
 
@@ -540,3 +541,34 @@ FROM loaded_songplays o JOIN songplays n
  AND o.artist_id IS NOT DISTINCT FROM n.artist_id AND o.session_id IS NOT DISTINCT FROM n.session_id
  AND o.location IS NOT DISTINCT FROM n.location AND o.user_agent IS NOT DISTINCT FROM n.user_agent
 """
+
+
+# ---------------------------------------------------------------- file trees and incremental loads
+
+
+def scan_json_tree(spark: SparkSession, tree_root: str) -> DataFrame:
+    """Every line of every .json file under ``tree_root``, with its relative path and line number."""
+    return read_json_tree(spark, tree_root)
+
+
+def load_catalogue_files(spark: SparkSession, song_root: str) -> loads.CatalogueLoad:
+    """Load songs and artists from the song files under ``song_root``.
+
+    Returns the tables written, the records skipped with the keys they lack,
+    and how many years were nulled.
+    """
+    return loads.catalogue_load(read_json_tree(spark, song_root), fresh_warehouse(spark, "catalogue"))
+
+
+def catalogue_load_from_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue half of the load from the song lines table; returns the songs table."""
+    return loads.catalogue_load(_raw(spark, root).song_lines(), fresh_warehouse(spark, "catalogue")).songs
+
+
+def run_incremental_load(spark: SparkSession, root: str, files_per_batch: int = 16) -> DataFrame:
+    """Load the catalogue, then the log a batch of files at a time; returns songplays."""
+    raw = _raw(spark, root)
+    job = incremental.start_incremental_load(
+        raw.song_lines(), raw.log_lines(), fresh_warehouse(spark, "incremental"), files_per_batch
+    )
+    return job.run()

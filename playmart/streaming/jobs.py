@@ -306,3 +306,15 @@ def stream_match_plays(spark: SparkSession, root: str) -> DataFrame:
 def stream_session_windows(spark: SparkSession, root: str, gap: str = "30 minutes") -> DataFrame:
     """Stream the log and cut each listener's plays into sessions by inactivity gap."""
     return ListeningSessions(spark, new_run_dir(spark, "sessions"), gap).run(_log_stream(spark, root))
+
+
+# Reference SQL (DuckDB, over the star-schema views) for the streams' final results.
+STREAM_DEDUPE_EVENTS_SQL = """
+SELECT e.file_path, e.line_no, e.ts, e.userId, e.page, e.sessionId
+FROM events e
+JOIN (SELECT file_path, line_no FROM log_lines WHERE line <> ''
+      QUALIFY row_number() OVER (PARTITION BY line ORDER BY file_path, line_no) = 1) f
+  USING (file_path, line_no)
+"""
+
+STREAM_MATCH_PLAYS_SQL = "SELECT file_path, line_no, song, artist, length, song_id, artist_id FROM matched"
