@@ -168,6 +168,87 @@ def compacted_songs(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
+def project_songs(spark: SparkSession, root: str) -> DataFrame:
+    """Song columns of every accepted first record, before de-duplication."""
+    return star.song_candidates(_schema(spark, root).records).select(*star.SONG_COLUMNS)
+
+
+def project_artists(spark: SparkSession, root: str) -> DataFrame:
+    """Artist columns, without their prefix, of every accepted first record."""
+    return star.artist_candidates(_schema(spark, root).records).drop(*star.LOAD_ORDER)
+
+
+def project_time(spark: SparkSession, root: str) -> DataFrame:
+    """One time row per play: the instant and its calendar parts, repeats kept."""
+    return star.time_rows(_schema(spark, root).plays)
+
+
+def project_users(spark: SparkSession, root: str) -> DataFrame:
+    """One users row per play, repeats kept."""
+    return star.user_rows(_schema(spark, root).plays)
+
+
+def project_songplays(spark: SparkSession, root: str) -> DataFrame:
+    """The eight business columns of every matched play row, before ids and de-duplication."""
+    matched = _schema(spark, root).matched
+    return matched.select(
+        "start_time",
+        "user_id",
+        "level",
+        "song_id",
+        "artist_id",
+        F.col("sessionId").alias("session_id"),
+        "location",
+        F.col("userAgent").alias("user_agent"),
+    )
+
+
+def dedupe_time(spark: SparkSession, root: str) -> DataFrame:
+    """Per-play time rows reduced to one per instant (the time dimension)."""
+    return star.time_rows(_schema(spark, root).plays).dropDuplicates(["start_time"])
+
+
+def dedupe_users(spark: SparkSession, root: str) -> DataFrame:
+    """Per-play users rows reduced to the first per listener (the users dimension)."""
+    return _schema(spark, root).users
+
+
+def _event_instants(spark: SparkSession, root: str) -> DataFrame:
+    ev = parse_logs(_raw(spark, root).log_lines()).where(F.col("ts").isNotNull())
+    return ev.select("file_path", "line_no", epoch_ms_to_timestamp("ts").alias("start_time"))
+
+
+def _one_part(spark: SparkSession, root: str, part: str) -> DataFrame:
+    ev = _event_instants(spark, root)
+    parts = dict(zip(["hour", "day", "week", "month", "weekday"], time_parts("start_time")))
+    return ev.select("file_path", "line_no", "start_time", parts[part])
+
+
+def time_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Hour of day, 0 to 23, of every event instant."""
+    return _one_part(spark, root, "hour")
+
+
+def time_day(spark: SparkSession, root: str) -> DataFrame:
+    """Day of the month of every event instant."""
+    return _one_part(spark, root, "day")
+
+
+def time_iso_week(spark: SparkSession, root: str) -> DataFrame:
+    """ISO-8601 week, 1 to 53, of every event instant."""
+    return _one_part(spark, root, "week")
+
+
+def time_month(spark: SparkSession, root: str) -> DataFrame:
+    """Month, 1 to 12, of every event instant."""
+    return _one_part(spark, root, "month")
+
+
+def time_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """Weekday as text, Monday '0' to Sunday '6', of every event instant."""
+    return _one_part(spark, root, "weekday")
+
+
 SCAN_SONGS_SQL = "SELECT file_path, line_no, num_songs, artist_id, artist_latitude, artist_longitude, artist_location, artist_name, song_id, title, duration, year, present_keys FROM song_records"
 
 SCAN_LOGS_SQL = "SELECT * FROM events"
@@ -228,3 +309,37 @@ COMPACTED_SONGS_SQL = """
 )
 SELECT song_id, title, artist_id, CASE WHEN year >= 1000 THEN year END AS year, duration FROM compacted
 """
+
+PROJECT_SONGS_SQL = "SELECT song_id, title, artist_id, year, duration FROM gated WHERE accepted_song"
+
+PROJECT_ARTISTS_SQL = """
+SELECT artist_id, artist_name AS name, artist_location AS location,
+       artist_latitude AS latitude, artist_longitude AS longitude
+FROM gated WHERE accepted_artist
+"""
+
+PROJECT_TIME_SQL = """
+SELECT start_time, CAST(hour(start_time) AS INTEGER) AS hour, CAST(day(start_time) AS INTEGER) AS day,
+       CAST(weekofyear(start_time) AS INTEGER) AS week, CAST(month(start_time) AS INTEGER) AS month,
+       CAST(isodow(start_time) - 1 AS VARCHAR) AS weekday
+FROM plays
+"""
+
+PROJECT_USERS_SQL = "SELECT user_id, firstName AS first_name, lastName AS last_name, gender, level FROM plays"
+
+PROJECT_SONGPLAYS_SQL = """
+SELECT start_time, user_id, level, song_id, artist_id, sessionId AS session_id, location,
+       userAgent AS user_agent
+FROM matched
+"""
+
+DEDUPE_TIME_SQL = "SELECT * FROM time_dim"
+
+DEDUPE_USERS_SQL = "SELECT * FROM users"
+
+_ONE_PART_SQL = "SELECT file_path, line_no, epoch_ms(ts) AS start_time, {expr} AS {name} FROM events WHERE ts IS NOT NULL"
+TIME_HOUR_SQL = _ONE_PART_SQL.format(expr="hour(epoch_ms(ts))", name="hour")
+TIME_DAY_SQL = _ONE_PART_SQL.format(expr="day(epoch_ms(ts))", name="day")
+TIME_ISO_WEEK_SQL = _ONE_PART_SQL.format(expr="weekofyear(epoch_ms(ts))", name="week")
+TIME_MONTH_SQL = _ONE_PART_SQL.format(expr="month(epoch_ms(ts))", name="month")
+TIME_WEEKDAY_SQL = _ONE_PART_SQL.format(expr="CAST(isodow(epoch_ms(ts)) - 1 AS VARCHAR)", name="weekday")

@@ -71,6 +71,18 @@ CASES = [
     ("paid_conversions", reports.paid_conversions, reports.PAID_CONVERSIONS_SQL),
     ("log_quality_report", quality.log_quality_report, quality.LOG_QUALITY_REPORT_SQL),
     ("catalogue_quality_report", quality.catalogue_quality_report, quality.CATALOGUE_QUALITY_REPORT_SQL),
+    ("project_songs", core.project_songs, core.PROJECT_SONGS_SQL),
+    ("project_artists", core.project_artists, core.PROJECT_ARTISTS_SQL),
+    ("project_time", core.project_time, core.PROJECT_TIME_SQL),
+    ("project_users", core.project_users, core.PROJECT_USERS_SQL),
+    ("project_songplays", core.project_songplays, core.PROJECT_SONGPLAYS_SQL),
+    ("dedupe_time", core.dedupe_time, core.DEDUPE_TIME_SQL),
+    ("dedupe_users", core.dedupe_users, core.DEDUPE_USERS_SQL),
+    ("time_hour", core.time_hour, core.TIME_HOUR_SQL),
+    ("time_day", core.time_day, core.TIME_DAY_SQL),
+    ("time_iso_week", core.time_iso_week, core.TIME_ISO_WEEK_SQL),
+    ("time_month", core.time_month, core.TIME_MONTH_SQL),
+    ("time_weekday", core.time_weekday, core.TIME_WEEKDAY_SQL),
 ]
 
 
