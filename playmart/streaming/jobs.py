@@ -222,10 +222,13 @@ def sessionize(items: DataFrame, gap: str) -> DataFrame:
 class ListeningSessions:
     """Sessions of each listener by inactivity gap, maintained across batches.
 
-    State is the current session list of every listener, stored per batch
-    for the listeners that batch touched.  A batch merges its plays with the
-    current sessions of the listeners it touches, so a late play can extend
-    a session, or bridge two into one, whenever it arrives.
+    A batch merges its plays with the stored sessions they can touch: those
+    of the same listener that start before the batch's last play plus the
+    gap and end after its first play minus the gap.  Merged sessions are
+    written under the batch's id, and the sessions they replace are recorded
+    as retired, so a late play can extend a session, or bridge two, however
+    late it arrives, while each batch rewrites only the sessions near its
+    plays.
     """
 
     SESSIONS = T.StructType(
@@ -236,34 +239,51 @@ class ListeningSessions:
             T.StructField("plays", T.LongType()),
         ]
     )
+    RETIRED = T.StructType(
+        [
+            T.StructField("user_id", T.IntegerType()),
+            T.StructField("first", T.TimestampNTZType()),
+            T.StructField("written_in", T.LongType()),
+        ]
+    )
 
     def __init__(self, spark: SparkSession, run_dir: str, gap: str = "30 minutes"):
         self.gap = gap
         self.sessions = BatchDataset(spark, f"{run_dir}/sessions", self.SESSIONS).ensure()
+        self.retired = BatchDataset(spark, f"{run_dir}/retired", self.RETIRED).ensure()
         self.checkpoint = f"{run_dir}/checkpoint"
 
-    @staticmethod
-    def _current(stored: DataFrame) -> DataFrame:
-        latest = stored.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
-        return stored.join(latest, ["user_id", "batch_id"]).select("user_id", "first", "last", "plays")
+    def _live(self, before: int | None = None) -> DataFrame:
+        """Stored sessions not replaced by a later batch, with the batch that wrote them."""
+        retired = self.retired.read(before).select(
+            "user_id", "first", F.col("written_in").alias("batch_id")
+        )
+        return self.sessions.read(before).join(retired, ["user_id", "first", "batch_id"], "left_anti")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         plays = _plays(batch).where(F.col("user_id").isNotNull())
         points = plays.groupBy("user_id", F.col("start_time").alias("first")).agg(
             F.count(F.lit(1)).alias("plays")
         ).select("user_id", "first", F.col("first").alias("last"), "plays")
-        touched = points.select("user_id").distinct()
-        history = self.sessions.read(before=batch_id).join(touched, "user_id", "left_semi")
-        items = self._current(history).unionByName(points)
+        span = points.groupBy("user_id").agg(F.min("first").alias("_lo"), F.max("first").alias("_hi"))
+        gap = F.expr(f"INTERVAL {self.gap}")
+        touched = (
+            self._live(batch_id)
+            .join(span, "user_id")
+            .where((F.col("first") < F.col("_hi") + gap) & (F.col("last") + gap > F.col("_lo")))
+        )
+        items = touched.select("user_id", "first", "last", "plays").unionByName(points)
         self.sessions.write(batch_id, sessionize(items, self.gap))
+        self.retired.write(
+            batch_id, touched.select("user_id", "first", F.col("batch_id").alias("written_in"))
+        )
 
     def run(self, lines: DataFrame) -> DataFrame:
         run_to_completion(lines, self.process, self.checkpoint, "listening_sessions")
         return self.result()
 
     def result(self) -> DataFrame:
-        current = self._current(self.sessions.read())
-        return current.select(
+        return self._live().select(
             "user_id",
             F.col("first").alias("session_start"),
             (F.col("last") + F.expr(f"INTERVAL {self.gap}")).alias("session_end"),
