@@ -1,4 +1,4 @@
-"""Generic DataFrame operators: keyed de-duplication, keyed inserts, row identity."""
+"""Generic DataFrame operators: keyed de-duplication, keyed inserts, row identity, history pruning."""
 
 from playmart.operators.identity import assign_identity
 from playmart.operators.keyed import (
@@ -11,6 +11,7 @@ from playmart.operators.keyed import (
     null_safe_condition,
     require_unique_keys,
 )
+from playmart.operators.pruning import same_days_epoch_ms, same_days_timestamp
 
 __all__ = [
     "anti_join_null_safe",
@@ -22,4 +23,6 @@ __all__ = [
     "key_violations",
     "null_safe_condition",
     "require_unique_keys",
+    "same_days_epoch_ms",
+    "same_days_timestamp",
 ]

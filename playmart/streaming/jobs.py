@@ -10,11 +10,13 @@ batch sizes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart.operators.keyed import keep_first
+from playmart.operators.pruning import same_days_epoch_ms
 from playmart.operators.sequence import running_count, running_max_before
 from playmart.plans import star
 from playmart.schemas import LOG_SCHEMA
@@ -86,7 +88,9 @@ class DistinctLines:
 
     Lines are keyed by their SHA-256 digest (32 bytes, whatever the line
     length); the digests of lines already emitted are the job's state, kept
-    in its output.
+    in its output.  A copy of a line repeats its ``ts``, so a batch is only
+    compared with emitted lines of the UTC days it holds, which Parquet
+    statistics skip to; the lookup does not grow with the whole history.
     """
 
     EMITTED = T.StructType(
@@ -108,16 +112,18 @@ class DistinctLines:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         lines = batch.where(F.col("line") != "").withColumn("digest", F.unhex(F.sha2("line", 256)))
         first = keep_first(lines.select("digest", *LOAD_ORDER, "line"), ["digest"], LOAD_ORDER)
-        seen = self.emitted.read(before=batch_id).select("digest")
-        new = first.join(seen, "digest", "left_anti")
         record = F.from_json("line", LOG_SCHEMA, {"mode": "FAILFAST"})
-        parsed = new.select("digest", *LOAD_ORDER, record.alias("_r"))
-        self.emitted.write(
-            batch_id,
-            parsed.select(
-                "digest", *LOAD_ORDER, *[F.col("_r").getField(c).alias(c) for c in ("ts", "userId", "page", "sessionId")]
-            ),
+        fields = ("ts", "userId", "page", "sessionId")
+        parsed = (
+            first.select("digest", *LOAD_ORDER, record.alias("_r"))
+            .select("digest", *LOAD_ORDER, *[F.col("_r").getField(c).alias(c) for c in fields])
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
+        try:
+            seen = self.emitted.read(before=batch_id).where(same_days_epoch_ms(parsed, "ts")).select("digest")
+            self.emitted.write(batch_id, parsed.join(seen, "digest", "left_anti"))
+        finally:
+            parsed.unpersist()
 
     def run(self, lines: DataFrame) -> DataFrame:
         run_to_completion(lines, self.process, self.checkpoint, "distinct_lines")
@@ -228,7 +234,9 @@ class ListeningSessions:
     written under the batch's id, and the sessions they replace are recorded
     as retired, so a late play can extend a session, or bridge two, however
     late it arrives, while each batch rewrites only the sessions near its
-    plays.
+    plays.  Stored sessions and retirements are first cut to the batch's
+    whole time span (a range on ``first`` and ``last`` that Parquet
+    statistics skip to), so older history is not read.
     """
 
     SESSIONS = T.StructType(
@@ -243,6 +251,7 @@ class ListeningSessions:
         [
             T.StructField("user_id", T.IntegerType()),
             T.StructField("first", T.TimestampNTZType()),
+            T.StructField("last", T.TimestampNTZType()),
             T.StructField("written_in", T.LongType()),
         ]
     )
@@ -253,30 +262,46 @@ class ListeningSessions:
         self.retired = BatchDataset(spark, f"{run_dir}/retired", self.RETIRED).ensure()
         self.checkpoint = f"{run_dir}/checkpoint"
 
-    def _live(self, before: int | None = None) -> DataFrame:
-        """Stored sessions not replaced by a later batch, with the batch that wrote them."""
-        retired = self.retired.read(before).select(
-            "user_id", "first", F.col("written_in").alias("batch_id")
-        )
-        return self.sessions.read(before).join(retired, ["user_id", "first", "batch_id"], "left_anti")
+    def _live(self, before: int | None = None, near: Column | None = None) -> DataFrame:
+        """Stored sessions not replaced by a later batch, with the batch that wrote them.
+
+        ``near`` restricts both sessions and retirements; a retirement carries
+        the first and last of the session it retires, so the restriction
+        keeps exactly the live sessions that satisfy it.
+        """
+        sessions, retired = self.sessions.read(before), self.retired.read(before)
+        if near is not None:
+            sessions, retired = sessions.where(near), retired.where(near)
+        retired = retired.select("user_id", "first", F.col("written_in").alias("batch_id"))
+        return sessions.join(retired, ["user_id", "first", "batch_id"], "left_anti")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         plays = _plays(batch).where(F.col("user_id").isNotNull())
-        points = plays.groupBy("user_id", F.col("start_time").alias("first")).agg(
-            F.count(F.lit(1)).alias("plays")
-        ).select("user_id", "first", F.col("first").alias("last"), "plays")
-        span = points.groupBy("user_id").agg(F.min("first").alias("_lo"), F.max("first").alias("_hi"))
-        gap = F.expr(f"INTERVAL {self.gap}")
-        touched = (
-            self._live(batch_id)
-            .join(span, "user_id")
-            .where((F.col("first") < F.col("_hi") + gap) & (F.col("last") + gap > F.col("_lo")))
-        )
-        items = touched.select("user_id", "first", "last", "plays").unionByName(points)
-        self.sessions.write(batch_id, sessionize(items, self.gap))
-        self.retired.write(
-            batch_id, touched.select("user_id", "first", F.col("batch_id").alias("written_in"))
+        points = (
+            plays.groupBy("user_id", F.col("start_time").alias("first"))
+            .agg(F.count(F.lit(1)).alias("plays"))
+            .select("user_id", "first", F.col("first").alias("last"), "plays")
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
+        try:
+            gap = F.expr(f"INTERVAL {self.gap}")
+            lo, hi = points.agg(F.min("first"), F.max("first")).first()
+            near = F.lit(False)
+            if lo is not None:
+                near = (F.col("first") < _ntz(hi) + gap) & (F.col("last") + gap > _ntz(lo))
+            span = points.groupBy("user_id").agg(F.min("first").alias("_lo"), F.max("first").alias("_hi"))
+            touched = (
+                self._live(batch_id, near)
+                .join(span, "user_id")
+                .where((F.col("first") < F.col("_hi") + gap) & (F.col("last") + gap > F.col("_lo")))
+            )
+            items = touched.select("user_id", "first", "last", "plays").unionByName(points)
+            self.sessions.write(batch_id, sessionize(items, self.gap))
+            self.retired.write(
+                batch_id, touched.select("user_id", "first", "last", F.col("batch_id").alias("written_in"))
+            )
+        finally:
+            points.unpersist()
 
     def run(self, lines: DataFrame) -> DataFrame:
         run_to_completion(lines, self.process, self.checkpoint, "listening_sessions")
@@ -291,6 +316,11 @@ class ListeningSessions:
         )
 
 
+def _ntz(value) -> Column:
+    """A zone-less timestamp literal (a Python datetime would be read in the session zone)."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 
