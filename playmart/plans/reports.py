@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.timeparts import epoch_ms_to_timestamp, week_start
 from playmart.operators.keyed import keep_first, null_safe_condition
-from playmart.operators.sequence import running_count, with_previous
+from playmart.operators.sequence import running_count, sessionize, with_previous
 from playmart.plans import star
 from playmart.schemas import PLAY_PAGE
 from playmart.tables import RawTables
@@ -424,6 +424,28 @@ def retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
+def gap_sessions(spark: SparkSession, root: str, gap: str = "30 minutes") -> DataFrame:
+    """Listening sessions cut by inactivity gap, in one batch over the whole log.
+
+    The logged sessionId plays no part: per listener, plays sorted by
+    start_time open a new session when they come ``gap`` or more after the
+    previous play.  Plays sharing an instant are counted together first, so
+    a replayed line adds to a session's plays without reordering it.  This is
+    the result the streaming sessionisation reaches once the log has streamed,
+    and the ordered scans are segmented, so a listener with a large share of
+    all plays still spreads over many tasks.
+    """
+    plays = star.plays(star.events(RawTables(spark, root).log_lines())).where(F.col("user_id").isNotNull())
+    points = plays.groupBy("user_id", F.col("start_time").alias("first")).agg(F.count(F.lit(1)).alias("plays"))
+    items = points.select("user_id", "first", F.col("first").alias("last"), "plays")
+    return sessionize(items, gap).select(
+        "user_id",
+        F.col("first").alias("session_start"),
+        (F.col("last") + F.expr(f"INTERVAL {gap}")).alias("session_end"),
+        "plays",
+    )
+
+
 PLAYS_PER_HOUR_SQL = """
 SELECT CAST(hour(start_time) AS INTEGER) AS hour, level, count(*) AS plays, count(DISTINCT user_id) AS listeners
 FROM songplays GROUP BY ALL
@@ -631,3 +653,20 @@ SELECT c.user_id, f.start_time AS first_free, p.start_time AS converted_at,
 FROM conv c JOIN ordered f ON f.user_id = c.user_id AND f.seq = c.free_seq
 JOIN ordered p ON p.user_id = c.user_id AND p.seq = c.paid_seq
 """
+
+# Sessions by a 30-minute inactivity gap: gaps and islands over each listener's play instants.
+GAP_SESSIONS_SQL = """
+, gap_points AS (
+    SELECT user_id, start_time, count(*) AS n FROM plays WHERE user_id IS NOT NULL GROUP BY user_id, start_time
+), gap_flagged AS (
+    SELECT *, CASE WHEN start_time >= lag(start_time) OVER w + INTERVAL 30 MINUTE
+                     OR lag(start_time) OVER w IS NULL THEN 1 ELSE 0 END AS opens
+    FROM gap_points WINDOW w AS (PARTITION BY user_id ORDER BY start_time)
+), gap_numbered AS (
+    SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY start_time ROWS UNBOUNDED PRECEDING) AS session_no
+    FROM gap_flagged
+)
+SELECT user_id, min(start_time) AS session_start, max(start_time) + INTERVAL 30 MINUTE AS session_end,
+       CAST(sum(n) AS BIGINT) AS plays
+FROM gap_numbered GROUP BY user_id, session_no
+"""

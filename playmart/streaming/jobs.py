@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from playmart.operators.keyed import keep_first
 from playmart.operators.pruning import same_days_epoch_ms
-from playmart.operators.sequence import running_count, running_max_before
+from playmart.operators.sequence import sessionize
 from playmart.plans import star
 from playmart.schemas import LOG_SCHEMA
 from playmart.session import new_run_dir
@@ -207,24 +207,6 @@ def stream_matched_plays(
 # ---------------------------------------------------------------- sessions
 
 
-def sessionize(items: DataFrame, gap: str) -> DataFrame:
-    """Merge (user_id, first, last, plays) items into sessions split by inactivity ``gap``.
-
-    Items sorted by ``first`` open a new session when they start ``gap`` or
-    more after the latest ``last`` of all earlier items of the user; the
-    ordered scans are segmented, so a very active user spans many tasks.
-    """
-    order = ["first", "last", "plays"]
-    prev = running_max_before(items, ["user_id"], order, "last", "_prev_last")
-    flagged = prev.withColumn(
-        "_opens", F.col("_prev_last").isNull() | (F.col("first") >= F.col("_prev_last") + F.expr(f"INTERVAL {gap}"))
-    )
-    numbered = running_count(flagged, ["user_id"], order, "_opens", "_session")
-    return numbered.groupBy("user_id", "_session").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("plays").cast("long").alias("plays")
-    ).drop("_session")
-
-
 class ListeningSessions:
     """Sessions of each listener by inactivity gap, maintained across batches.
 
@@ -367,4 +349,11 @@ JOIN (SELECT file_path, line_no FROM log_lines WHERE line <> ''
   USING (file_path, line_no)
 """
 
+STREAM_PLAYS_PER_HOUR_WINDOW_SQL = """
+SELECT date_trunc('hour', start_time) AS window_start,
+       date_trunc('hour', start_time) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS plays, count(DISTINCT user_id) AS listeners
+FROM plays GROUP BY 1
+"""
+
 STREAM_MATCH_PLAYS_SQL = "SELECT file_path, line_no, song, artist, length, song_id, artist_id FROM matched"

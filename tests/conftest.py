@@ -1,6 +1,8 @@
 """Shared fixtures: one local Spark session and the test data folders.
 
-The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
+The folder holding sf0.001, sf0.01 and sf0.1 (and ``odd``, a small copy of
+the tables with nulls, repeated rows and repeated keys) comes from
+TEST_DATA_DIR.
 """
 
 from __future__ import annotations
@@ -37,17 +39,22 @@ def spark():
     yield session
 
 
-@pytest.fixture(scope="session")
-def duck():
+def duck_over(scale: str):
+    """A DuckDB connection with the input tables of one data folder as views."""
     import duckdb
 
     con = duckdb.connect()
-    root = data_dir("sf0.01")
+    root = data_dir(scale)
     for name in ("song_lines", "log_lines", "loaded_songplays", "loaded_users"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck():
+    return duck_over("sf0.01")
+
+
 def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):

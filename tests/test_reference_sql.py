@@ -1,4 +1,8 @@
-"""Each job returns the same rows as its reference SQL over the same tables."""
+"""Each job returns the same rows as its reference SQL over the same tables.
+
+Every case runs on the sf0.01 tables and on the small copy with nulls,
+repeated rows and repeated keys.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,10 @@ import pytest
 
 from playmart.plans import core, jobs, quality, reports
 from playmart.plans.reference_sql import over_star_views
-from tests.conftest import assert_same_bag, data_dir
+from playmart.streaming import jobs as streams
+from tests.conftest import assert_same_bag, data_dir, duck_over
+
+FOLDERS = ["sf0.01", "odd"]
 
 CASES = [
     ("scan_songs", core.scan_songs, core.SCAN_SONGS_SQL),
@@ -69,6 +76,13 @@ CASES = [
     ("page_counts_by_day", reports.page_counts_by_day, reports.PAGE_COUNTS_BY_DAY_SQL),
     ("user_level_history", reports.user_level_history, reports.USER_LEVEL_HISTORY_SQL),
     ("paid_conversions", reports.paid_conversions, reports.PAID_CONVERSIONS_SQL),
+    ("gap_sessions", reports.gap_sessions, reports.GAP_SESSIONS_SQL),
+    ("stream_session_windows", streams.stream_session_windows, reports.GAP_SESSIONS_SQL),
+    (
+        "stream_plays_per_hour_window",
+        streams.stream_plays_per_hour_window,
+        streams.STREAM_PLAYS_PER_HOUR_WINDOW_SQL,
+    ),
     ("log_quality_report", quality.log_quality_report, quality.LOG_QUALITY_REPORT_SQL),
     ("catalogue_quality_report", quality.catalogue_quality_report, quality.CATALOGUE_QUALITY_REPORT_SQL),
     ("project_songs", core.project_songs, core.PROJECT_SONGS_SQL),
@@ -86,8 +100,14 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def ducks():
+    return {folder: duck_over(folder) for folder in FOLDERS}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("label,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, duck, label, job, sql):
-    actual = job(spark, data_dir("sf0.01")).collect()
-    expected = duck.execute(over_star_views(sql)).fetchall()
-    assert_same_bag(actual, expected, label)
+def test_matches_reference_sql(spark, ducks, folder, label, job, sql):
+    actual = job(spark, data_dir(folder)).collect()
+    expected = ducks[folder].execute(over_star_views(sql)).fetchall()
+    assert_same_bag(actual, expected, f"{label} on {folder}")
