@@ -32,13 +32,22 @@ def session_artists(fact: DataFrame) -> DataFrame:
     )
 
 
-def co_listened_pairs(fact: DataFrame, min_sessions: int = 2) -> DataFrame:
+def co_listened_pairs(fact: DataFrame, min_sessions: int = 2, tile: int = 256) -> DataFrame:
     """Unordered artist pairs sharing at least ``min_sessions`` sessions.
 
     Artists present in fewer than ``min_sessions`` sessions cannot be in a
     qualifying pair and are dropped before the session self-join, which
     shrinks the join that pairs artists of a session.
+
+    A session's artists are split into ``ceil(k / tile)`` tiles by artist
+    hash (k its distinct artists), and the self-join keys on the session
+    and a pair of tiles: each artist pair of a session meets in exactly one
+    tile pair, and a session with very many artists spreads over many join
+    keys instead of one task.  A session of at most ``tile`` artists is one
+    tile, and nothing is copied.  Pair counts are partially aggregated
+    before their shuffle.
     """
+    session = ["user_id", "session_id"]
     occurrences = session_artists(fact)
     frequent = (
         occurrences.groupBy("artist_id")
@@ -47,14 +56,15 @@ def co_listened_pairs(fact: DataFrame, min_sessions: int = 2) -> DataFrame:
         .select("artist_id")
     )
     kept = occurrences.join(frequent, "artist_id", "left_semi")
-    a = kept.alias("a")
-    b = kept.alias("b")
-    pairs = a.join(
-        b,
-        (F.col("a.user_id") == F.col("b.user_id"))
-        & (F.col("a.session_id") == F.col("b.session_id"))
-        & (F.col("a.artist_id") < F.col("b.artist_id")),
-    ).select(F.col("a.artist_id").alias("artist_a"), F.col("b.artist_id").alias("artist_b"))
+    sizes = kept.groupBy(*session).agg(F.ceil(F.count(F.lit(1)) / F.lit(tile)).cast("int").alias("_tiles"))
+    tiled = kept.join(sizes, session).withColumn("_tile", F.pmod(F.xxhash64("artist_id"), F.col("_tiles")).cast("int"))
+    others = F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
+    a = tiled.select(*session, "artist_id", F.col("_tile").alias("_ta"), others.alias("_tb")).alias("a")
+    b = tiled.select(*session, "artist_id", others.alias("_ta"), F.col("_tile").alias("_tb")).alias("b")
+    same_block = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in (*session, "_ta", "_tb")]
+    pairs = a.join(b, [*same_block, F.col("a.artist_id") < F.col("b.artist_id")]).select(
+        F.col("a.artist_id").alias("artist_a"), F.col("b.artist_id").alias("artist_b")
+    )
     return (
         pairs.groupBy("artist_a", "artist_b")
         .agg(F.count(F.lit(1)).alias("sessions"))

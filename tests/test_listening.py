@@ -29,6 +29,15 @@ def test_co_listened_artists_matches_sql(spark, duck):
     assert_same_bag(actual, expected, "co_listened_artists")
 
 
+@pytest.mark.parametrize("tile", [1, 2, 7])
+def test_co_listened_pairs_same_for_any_tiling(spark, duck, tile):
+    """Small tiles split every session into many blocks; the pairs must not change."""
+    fact = listening._fact(spark, data_dir("sf0.01"))
+    actual = listening.co_listened_pairs(fact, tile=tile).collect()
+    expected = duck.execute(over_star_views(listening.CO_LISTENED_ARTISTS_SQL)).fetchall()
+    assert_same_bag(actual, expected, f"co_listened_pairs tile={tile}")
+
+
 def _components_brute_force(nodes, edges):
     parent = {n: n for n in nodes}
 
