@@ -22,22 +22,28 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(text index, hash) of every word of every text, in order.
+def coded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text index of each word, place of each word in ``distinct``, distinct words), in order.
 
-    Words are runs without ASCII white space, with A-Z in lower case; a null
-    text has none.
+    Words are runs without ASCII white space; a null text has none.
     """
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    owner = pc.list_parent_indices(split).to_numpy(zero_copy_only=False)
+    split = pc.ascii_split_whitespace(texts)
+    owner = pc.list_parent_indices(split).to_numpy(zero_copy_only=False).astype(np.int64)
     coded = split.flatten().dictionary_encode()
-    codes = coded.indices.to_numpy(zero_copy_only=False)
     distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    codes = coded.indices.to_numpy(zero_copy_only=False)
     if not len(distinct):
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    hashes = pd.util.hash_array(distinct, categorize=False)
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, object)
     real = (distinct != "")[codes]
-    return owner[real].astype(np.int64), hashes[codes[real]]
+    return owner[real], codes[real], distinct
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(text index, hash) of every word of every text, in order, with A-Z in lower case."""
+    owner, codes, distinct = coded_words(pc.ascii_lower(texts))
+    if not len(distinct):
+        return owner, np.empty(0, np.uint64)
+    return owner, pd.util.hash_array(distinct, categorize=False)[codes]
 
 
 def shingle_sets(texts: pa.Array, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
