@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def fold(doc_id: Column | str, folds: int) -> Column:
@@ -36,6 +39,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, target: str, per_class:
     return rows.column("text").combine_chunks().cast(pa.string()), rows.column("label").to_numpy().astype(np.int64)
 
 
+def with_score(docs: DataFrame, model, name: str = "score") -> DataFrame:
+    """All columns of ``docs`` and, as ``name``, the model's score of ``text``; rows do not leave their partition."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column(name, pa.array(shared.value.score(batch.column("text")), pa.float64()))
+
+    return docs.mapInArrow(score, T.StructType([*docs.schema.fields, T.StructField(name, T.DoubleType())]))
+
+
 class Adam:
     """Adam steps (Kingma and Ba, 2015) on named arrays, changed in place."""
 

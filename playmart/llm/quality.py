@@ -8,7 +8,6 @@ attention and score are trained together in numpy from document labels.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm.learning import Adam, Bags, fold, labelled_sample, log_loss, sigmoid
+from playmart.llm.learning import Adam, Bags, fold, labelled_sample, log_loss, sigmoid, with_score
 from playmart.llm.shingles import coded_words
 
 PASSAGE = 64  # words
@@ -140,13 +139,7 @@ def train_quality(texts: pa.Array, labels: np.ndarray, width: int = 16, rounds:
 
 def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
     """doc_id and quality score, 0 to 1, of every row; null texts score as empty ones."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "score": pa.array(shared.value.score(batch.column("text")))})
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
+    return with_score(docs.select(F.col("doc_id").cast("long"), "text"), model).select("doc_id", "score")
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, per_class: tuple[int, int] = (2000, 2000)) -> QualityModel:

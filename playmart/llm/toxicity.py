@@ -9,7 +9,6 @@ trained together in numpy.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm.learning import Adam, Bags, fold, labelled_sample, log_loss, sigmoid
+from playmart.llm.learning import Adam, Bags, fold, labelled_sample, log_loss, sigmoid, with_score
 from playmart.llm.shingles import MIX, coded_words, mix
 
 BUCKETS = 1 << 17
@@ -156,13 +155,7 @@ def train_toxicity(texts: pa.Array, labels: np.ndarray, dimensions: int = 4, rou
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """doc_id and toxicity score, 0 to 1, of every row; null and empty texts get the score of no words."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "score": pa.array(shared.value.score(batch.column("text")))})
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
+    return with_score(docs.select(F.col("doc_id").cast("long"), "text"), model).select("doc_id", "score")
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: tuple[int, int] = (2000, 1000)) -> ToxicityModel:
