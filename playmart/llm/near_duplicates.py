@@ -13,10 +13,9 @@ Links are confirmed on the full shingle sets.  No group is expanded into pairs:
 1. Documents with equal sets form a class with one representative.
 2. Under each key, documents are compared with the smallest one only.
 3. Documents that a key brings together but that are not yet connected are
-   compared by signature: those outside the largest component of the key
-   against all others under it, in tiles of bounded size.  The first pass
-   confirms the closest candidate of each document in each other component, the
-   last pass all candidates between components that remain apart.
+   compared in tiles of bounded size: those outside the largest component of the
+   key against all others under it.  Full sets travel with them, so a tile returns
+   only links, and of those no more than connect its documents.
 """
 
 from __future__ import annotations
@@ -35,7 +34,7 @@ from playmart.operators.graph import connected_components
 SYMBOLS, CHUNK = 64, 4
 #: One differing symbol is allowed in a chunk; two in every chunk is the first distance that may be missed.
 DISTANCE = 2 * (SYMBOLS // CHUNK) - 1
-TILE = 512  # documents on either side of a comparison of signatures
+TILE = 256  # documents on either side of a comparison
 PAIRS = 100_000  # signature pairs compared at once
 
 
@@ -107,23 +106,41 @@ def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]
         yield kept
 
 
-def _compare(closest: bool):
-    """Signature-close pairs of documents of different components within tiles.
+def _first_key(equal: np.ndarray) -> np.ndarray:
+    """For (pairs, SYMBOLS) agreeing symbols, the first of the 64 keys that both documents are filed under."""
+    chunks = equal.reshape(len(equal), SYMBOLS // CHUNK, CHUNK)
+    chunk = (chunks.sum(axis=2) >= CHUNK - 1).argmax(axis=1)
+    return CHUNK * chunk + (~chunks[np.arange(len(equal)), chunk]).argmax(axis=1)
+
+
+def _common(one: np.ndarray, sets: np.ndarray, offsets: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Number of shingles that the sorted set ``one`` shares with each of the sets ``others``."""
+    sizes = offsets[others + 1] - offsets[others]
+    before = np.cumsum(sizes) - sizes
+    flat = sets[np.repeat(offsets[others] - before, sizes) + np.arange(int(sizes.sum()))]
+    place = np.minimum(np.searchsorted(one, flat), len(one) - 1)
+    return np.add.reduceat((one[place] == flat).astype(np.int64), before)
 
-    With ``closest``, only the nearest partner of a document in each other component.
-    """
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _connect(percent: int):
+    """Links that connect the documents of a tile that are in different components."""
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _tiles(batches):
             if not table.num_rows:
                 continue
-            tile, doc, component, small = (table.column(c).to_numpy() for c in ("tile", "doc_id", "component", "small"))
+            tile, key, doc, component, small = (table.column(c).to_numpy() for c in ("tile", "key_number", "doc_id", "component", "small"))
             symbols = _symbols(table.column("signature").combine_chunks())
+            lists = table.column("shingles").combine_chunks()
+            offsets = np.append(0, np.cumsum(lists.value_lengths().to_numpy())).astype(np.int64)
+            sets = lists.flatten().to_numpy().view(np.uint64)
+            component = component.copy()
             left = np.flatnonzero(table.column("is_left").to_numpy())
             right = np.flatnonzero(~table.column("is_left").to_numpy())
             first = np.searchsorted(tile[right], tile[left], "left")
             count = np.searchsorted(tile[right], tile[left], "right") - first
             ends = np.cumsum(count)
+            links: list[tuple[int, int]] = []
             for start in range(0, int(ends[-1]) if len(ends) else 0, PAIRS):
                 pair = np.arange(start, min(start + PAIRS, int(ends[-1])))
                 row = np.searchsorted(ends, pair, "right")
@@ -131,18 +148,35 @@ def _compare(closest: bool):
                 # Two documents outside the largest component meet twice.
                 apart = (component[a] != component[b]) & (~small[b] | (doc[a] < doc[b]))
                 a, b = a[apart], b[apart]
-                differ = (symbols[a] != symbols[b]).sum(axis=1)
-                near = differ <= DISTANCE
-                a, b, differ = a[near], b[near], differ[near]
-                if closest and len(a):
-                    order = np.lexsort((differ, component[b], a))
-                    a, b = a[order], b[order]
-                    new = np.append(True, (a[1:] != a[:-1]) | (component[b[1:]] != component[b[:-1]]))
-                    a, b = a[new], b[new]
-                if len(a):
-                    yield pa.record_batch({"a": pa.array(doc[a]), "b": pa.array(doc[b])})
-
-    return compare
+                equal = symbols[a] == symbols[b]
+                near = (equal.sum(axis=1) >= SYMBOLS - DISTANCE) & (_first_key(equal) == key[a])
+                a, b = a[near], b[near]
+                for one, others in zip(*_runs(a, b)):
+                    others = others[component[others] != component[one]]
+                    if not len(others):
+                        continue
+                    own = sets[offsets[one] : offsets[one + 1]]
+                    common = _common(own, sets, offsets, others)
+                    union = len(own) + offsets[others + 1] - offsets[others] - common
+                    linked = others[100 * common >= percent * union]
+                    here = component[slice(*np.searchsorted(tile, [tile[one], tile[one] + 1]))]
+                    for other in linked:
+                        if component[other] != component[one]:
+                            links.append((int(doc[one]), int(doc[other])))
+                            here[here == component[other]] = component[one]
+            if links:
+                src, dst = zip(*links)
+                yield pa.record_batch({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
+
+    return connect
+
+
+def _runs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each value of the ascending ``a`` and the part of ``b`` beside it."""
+    if not len(a):
+        return a, []
+    starts = np.flatnonzero(np.append(True, a[1:] != a[:-1]))
+    return a[starts], np.split(b, starts[1:])
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -157,8 +191,8 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _still_apart(filed: DataFrame, components: DataFrame, signatures: DataFrame, closest: bool) -> DataFrame:
-    """Signature-close pairs (a, b) under a common key in different components."""
+def _links_between(filed: DataFrame, components: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (src, dst) that connect documents under a common key but in different components."""
     placed = filed.select("key", "doc_id").join(components, "doc_id")
     per_component = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
     mixed = (
@@ -173,13 +207,13 @@ def _still_apart(filed: DataFrame, components: DataFrame, signatures: DataFrame,
     )
     rows = (
         placed.join(mixed, "key")
-        .join(signatures, "doc_id")
+        .withColumn("key_number", F.shiftright("key", 48).cast("int"))
         .withColumn("small", F.col("component") != F.col("largest"))
         .withColumn("lefts", F.ceil((F.col("n") - F.col("n_largest")) / TILE).cast("int"))
         .withColumn("rights", F.ceil(F.col("n") / TILE).cast("int"))
     )
     own = lambda parts: F.pmod(F.xxhash64("doc_id"), F.col(parts)).cast("int")
-    columns = ["doc_id", "component", "small", "signature"]
+    columns = ["key_number", "doc_id", "component", "small"]
     left = rows.where("small").select(
         "key", own("lefts").alias("i"), F.explode(F.sequence(F.lit(0), F.col("rights") - 1)).alias("j"), F.lit(True).alias("is_left"), *columns
     )
@@ -187,7 +221,8 @@ def _still_apart(filed: DataFrame, components: DataFrame, signatures: DataFrame,
         "key", F.explode(F.sequence(F.lit(0), F.col("lefts") - 1)).alias("i"), own("rights").alias("j"), F.lit(False).alias("is_left"), *columns
     )
     tiled = left.unionByName(right).select(F.xxhash64("key", "i", "j").alias("tile"), "is_left", *columns)
-    return tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(_compare(closest), "a long, b long").distinct()
+    described = tiled.join(signatures.join(sets, "doc_id"), "doc_id")
+    return described.repartition("tile").sortWithinPartitions("tile").mapInArrow(_connect(percent), "src long, dst long")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -229,9 +264,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
         .mapInArrow(_close, "a long, b long")
     )
     components = saved(_merged(members.select("doc_id", F.col("doc_id").alias("component")), _confirm(close, sets, percent)), "components")
-    for closest in (True, False):
-        more = _confirm(_still_apart(filed, components, signatures, closest), sets, percent)
-        components = saved(_merged(components, more), "components")
+    components = _merged(components, _links_between(filed, components, signatures, sets, percent))
 
     grouped = classes.join(components.withColumnRenamed("doc_id", "first_id"), "first_id", "left").select(
         *same, F.coalesce("component", "first_id").alias("component_id")
