@@ -23,6 +23,7 @@ from playmart.session import new_run_dir
 
 OPENING, CLOSING = b"S8BIDS01", b"S8BEND.\n"
 HEAD = 6
+NO_ID = -(2**63)  # stands for a null document id
 
 
 def _segment(doc_ids: np.ndarray, offsets: np.ndarray, ids: np.ndarray) -> bytes:
@@ -35,21 +36,21 @@ def _segment(doc_ids: np.ndarray, offsets: np.ndarray, ids: np.ndarray) -> bytes
 def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int | None = None) -> None:
     """Encode ``text`` of every row and write the ids, ``end_id`` after each text, to ``path``.
 
-    Rows are laid out by ascending ``doc_id`` over files in name order.  A null
-    text counts as empty.  Rows with a null ``doc_id`` have no place in the
-    order and make the write fail.  Rows of one ``doc_id`` are all written.
+    Rows are laid out by ascending ``doc_id`` over files in name order, those
+    without an id first and rows of one id by their text.  A null text counts
+    as empty.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, offsets, ids in encode_batches(batches, vocabulary, end_id):
             if batch.num_rows:
-                doc_ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+                doc_ids = batch.column("doc_id").to_numpy()
                 yield pa.record_batch({"segment": pa.array([_segment(doc_ids, offsets, ids)], pa.binary())})
 
     ordered = (
-        docs.select(F.coalesce("doc_id", F.raise_error(F.lit("doc_id is null"))).cast("long").alias("doc_id"), "text")
+        docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
         .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id")
+        .sortWithinPartitions("doc_id", "text")
     )
     segments = ordered.mapInArrow(pack, "segment binary")
     # The text writer copies the bytes as they are and puts the closing mark after each segment.
@@ -87,7 +88,7 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch(
                     {
                         "path": pa.repeat(path, len(doc_ids)),
-                        "doc_id": pa.array(doc_ids),
+                        "doc_id": pa.array(doc_ids, mask=doc_ids == NO_ID),
                         "start": pa.array(before + offsets[:-1]),
                         "n_tokens": pa.array(lengths),
                         "ids": id_lists(offsets, ids).cast(pa.binary()),
