@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from playmart.llm.batches import by_text_size
+
 CUT = "\x00"
 #: A letter or digit before ASCII punctuation other than an apostrophe always ends a token.
 WORD_THEN_MARK = r"([0-9A-Za-zÀ-ÖØ-öø-ÿ])([!-&(-/:-@\[-`{-~])"
@@ -28,7 +30,7 @@ class Encoder:
     Strings that look like special tokens are ordinary text.
     """
 
-    def __init__(self, vocabulary: str, memory: int = 1_000_000):
+    def __init__(self, vocabulary: str, memory: int = 300_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
@@ -112,8 +114,8 @@ def id_lists(offsets: np.ndarray, ids: np.ndarray) -> pa.Array:
 
 
 def encode_batches(batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: int | None) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """(batch, offsets, ids) for batches with a ``text`` column."""
-    for batch in batches:
+    """(batch, offsets, ids) for the rows of batches with a ``text`` column, cut to a bounded size."""
+    for batch in by_text_size(batches):
         offsets, ids = encoder(vocabulary).encode(batch.column("text"), end_id)
         yield batch, offsets, ids
 

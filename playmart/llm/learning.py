@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playmart.llm.batches import by_text_size
+
 
 def fold(doc_id: Column | str, folds: int) -> Column:
     """The fold of a document, from 0 to folds-1, by a checksum of its id."""
@@ -44,7 +46,7 @@ def with_score(docs: DataFrame, model, name: str = "score") -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_text_size(batches):
             yield batch.append_column(name, pa.array(shared.value.score(batch.column("text")), pa.float64()))
 
     return docs.mapInArrow(score, T.StructType([*docs.schema.fields, T.StructField(name, T.DoubleType())]))

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.llm.batches import by_text_size
 from playmart.llm.license_templates import PHRASES, TEMPLATES
 
 #: ASCII characters other than letters and digits end a word.
@@ -155,7 +156,7 @@ def license_places(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, ph
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = LicenseScanner(templates, phrases)
-        for batch in batches:
+        for batch in by_text_size(batches):
             count, places = scanner.scan(batch.column("text"))
             listed: list[list[dict]] = [[] for _ in range(batch.num_rows)]
             for text, first, length, label, phrase in places:

@@ -36,11 +36,11 @@ def count_tokens(docs: DataFrame, tokenizers: Mapping[str, str]) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, vocabulary in tokenizers.items():
-                for _, offsets, _ in encode_batches([batch], vocabulary, None):
+                for part, offsets, _ in encode_batches([batch], vocabulary, None):
                     yield pa.record_batch(
                         {
-                            **{c: batch.column(c) for c in ("doc_id", "source", "lang")},
-                            "tokenizer": pa.repeat(name, batch.num_rows),
+                            **{c: part.column(c) for c in ("doc_id", "source", "lang")},
+                            "tokenizer": pa.repeat(name, part.num_rows),
                             "n_tokens": pa.array(np.diff(offsets)),
                         }
                     )
