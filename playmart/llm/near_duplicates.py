@@ -14,8 +14,9 @@ Links are confirmed on the full shingle sets.  No group is expanded into pairs:
 2. Under each key, documents are compared with the smallest one only.
 3. Documents that a key brings together but that are not yet connected are
    compared in tiles of bounded size: those outside the largest component of the
-   key against all others under it.  Full sets travel with them, so a tile returns
-   only links, and of those no more than connect its documents.
+   key against all others under it.  Signatures go first; full sets are sent only to the
+   tiles, and for the documents, where two signatures are close.  A tile returns only
+   links, and of those no more than connect its documents.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.llm.batches import by_text_size
 from playmart.llm.shingles import MIX, minhash, mix, shingle_sets
 from playmart.llm.storage import saved
 from playmart.operators.graph import connected_components
@@ -40,7 +42,7 @@ PAIRS = 100_000  # signature pairs compared at once
 
 def _sign(width: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_text_size(batches):
             offsets, hashes = shingle_sets(batch.column("text"), width)
             sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes ^ salt))]) for salt in (np.uint64(0), MIX)]
             signature = minhash(offsets, hashes, SYMBOLS)
@@ -85,7 +87,7 @@ def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _shingle_lists(width: int):
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_text_size(batches):
             offsets, hashes = shingle_sets(batch.column("text"), width)
             lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(hashes.view(np.int64)))
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "shingles": lists})
@@ -122,6 +124,42 @@ def _common(one: np.ndarray, sets: np.ndarray, offsets: np.ndarray, others: np.n
     return np.add.reduceat((one[place] == flat).astype(np.int64), before)
 
 
+def _close_rows(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows (left, right) of one tile with close signatures and different components, many at a time.
+
+    A pair counts under the first key that both documents share, and once where both are outside the largest component.
+    """
+    tile, key, doc, component, small, is_left = (
+        table.column(c).to_numpy() for c in ("tile", "key_number", "doc_id", "component", "small", "is_left")
+    )
+    symbols = _symbols(table.column("signature").combine_chunks())
+    left, right = np.flatnonzero(is_left), np.flatnonzero(~is_left)
+    first = np.searchsorted(tile[right], tile[left], "left")
+    count = np.searchsorted(tile[right], tile[left], "right") - first
+    ends = np.cumsum(count)
+    for start in range(0, int(ends[-1]) if len(ends) else 0, PAIRS):
+        pair = np.arange(start, min(start + PAIRS, int(ends[-1])))
+        row = np.searchsorted(ends, pair, "right")
+        a, b = left[row], right[first[row] + pair - (ends - count)[row]]
+        apart = (component[a] != component[b]) & (~small[b] | (doc[a] < doc[b]))
+        a, b = a[apart], b[apart]
+        equal = symbols[a] == symbols[b]
+        near = equal.sum(axis=1) >= SYMBOLS - DISTANCE
+        a, b, equal = a[near], b[near], equal[near]
+        here = _first_key(equal) == key[a]
+        yield a[here], b[here]
+
+
+def _with_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of tiles that are part of a close pair."""
+    for table in _tiles(batches):
+        if table.num_rows:
+            paired = np.zeros(table.num_rows, bool)
+            for a, b in _close_rows(table):
+                paired[a] = paired[b] = True
+            yield from table.filter(pa.array(paired)).to_batches()
+
+
 def _connect(percent: int):
     """Links that connect the documents of a tile that are in different components."""
 
@@ -129,28 +167,13 @@ def _connect(percent: int):
         for table in _tiles(batches):
             if not table.num_rows:
                 continue
-            tile, key, doc, component, small = (table.column(c).to_numpy() for c in ("tile", "key_number", "doc_id", "component", "small"))
-            symbols = _symbols(table.column("signature").combine_chunks())
+            tile, doc, component = (table.column(c).to_numpy() for c in ("tile", "doc_id", "component"))
             lists = table.column("shingles").combine_chunks()
             offsets = np.append(0, np.cumsum(lists.value_lengths().to_numpy())).astype(np.int64)
             sets = lists.flatten().to_numpy().view(np.uint64)
             component = component.copy()
-            left = np.flatnonzero(table.column("is_left").to_numpy())
-            right = np.flatnonzero(~table.column("is_left").to_numpy())
-            first = np.searchsorted(tile[right], tile[left], "left")
-            count = np.searchsorted(tile[right], tile[left], "right") - first
-            ends = np.cumsum(count)
             links: list[tuple[int, int]] = []
-            for start in range(0, int(ends[-1]) if len(ends) else 0, PAIRS):
-                pair = np.arange(start, min(start + PAIRS, int(ends[-1])))
-                row = np.searchsorted(ends, pair, "right")
-                a, b = left[row], right[first[row] + pair - (ends - count)[row]]
-                # Two documents outside the largest component meet twice.
-                apart = (component[a] != component[b]) & (~small[b] | (doc[a] < doc[b]))
-                a, b = a[apart], b[apart]
-                equal = symbols[a] == symbols[b]
-                near = (equal.sum(axis=1) >= SYMBOLS - DISTANCE) & (_first_key(equal) == key[a])
-                a, b = a[near], b[near]
+            for a, b in _close_rows(table):
                 for one, others in zip(*_runs(a, b)):
                     others = others[component[others] != component[one]]
                     if not len(others):
@@ -221,8 +244,9 @@ def _links_between(filed: DataFrame, components: DataFrame, signatures: DataFram
         "key", F.explode(F.sequence(F.lit(0), F.col("lefts") - 1)).alias("i"), own("rights").alias("j"), F.lit(False).alias("is_left"), *columns
     )
     tiled = left.unionByName(right).select(F.xxhash64("key", "i", "j").alias("tile"), "is_left", *columns)
-    described = tiled.join(signatures.join(sets, "doc_id"), "doc_id")
-    return described.repartition("tile").sortWithinPartitions("tile").mapInArrow(_connect(percent), "src long, dst long")
+    signed = tiled.join(signatures, "doc_id")
+    close = saved(signed.repartition("tile").sortWithinPartitions("tile").mapInArrow(_with_partners, signed.schema), "close-rows")
+    return close.join(sets, "doc_id").repartition("tile").sortWithinPartitions("tile").mapInArrow(_connect(percent), "src long, dst long")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
