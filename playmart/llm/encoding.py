@@ -30,7 +30,7 @@ class Encoder:
     Strings that look like special tokens are ordinary text.
     """
 
-    def __init__(self, vocabulary: str, memory: int = 300_000):
+    def __init__(self, vocabulary: str, memory: int = 600_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
