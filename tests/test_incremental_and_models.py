@@ -55,6 +55,27 @@ def test_incremental_load_stops_resumes_and_replays(spark):
     assert_same_bag(warehouse.read("time").collect(), star.time_table(plays).collect(), "time")
 
 
+def test_files_that_arrive_later_are_loaded(spark):
+    raw = RawTables(spark, data_dir("sf0.001"))
+    log = raw.log_lines()
+    paths = sorted(r[0] for r in log.select("file_path").distinct().collect())
+    # The first file by name, one in the middle and the last one arrive after the first run.
+    late = [paths[0], paths[len(paths) // 2], paths[-1]]
+    warehouse = _warehouse(spark)
+    incremental.start_incremental_load(raw.song_lines(), log.where(~F.col("file_path").isin(late)), warehouse, 20).run()
+    before = warehouse.read("songplays").count()
+    job = incremental.IncrementalLoad(warehouse, log, 20)
+    rows = job.run().select(*BUSINESS_COLUMNS).collect()
+    assert len(rows) > before
+    assert_same_bag(rows, _whole_load_rows(spark, raw), "fact")
+    assert job.next_batch() == job.batch_count()
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    plan = job.batch_lines(job.batch_count() - 1)._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    log_scan = next(line for line in plan.splitlines() if "PushedFilters" in line and "line_no" in line)
+    assert "GreaterThanOrEqual(file_path,log_data" in log_scan and "LessThanOrEqual(file_path,log_data" in log_scan
+
+
 def _made_up_events(spark):
     # Made-up listeners for the test: converters are active, thumb songs up and
     # see many adverts before upgrading; the others barely listen.
