@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 def strict_int(text: Column | str, column: str) -> Column:
     """Text to INT: '' and NULL give NULL; other text must be a decimal int in range."""
     text = F.col(text) if isinstance(text, str) else text
-    parsed = text.try_cast("int")
+    # A cast alone would also take padded text.
+    parsed = F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("int"))
     return (
         F.when(text.isNull() | (text == ""), F.lit(None).cast("int"))
         .when(

@@ -19,6 +19,19 @@ def epoch_ms_to_timestamp(ms: Column | str) -> Column:
     return F.timestamp_add("MILLISECOND", ms, F.lit(EPOCH_TEXT).cast("timestamp_ntz"))
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from one zone-less timestamp to a later one, whatever the session's time zone."""
+    gap = end - start
+    minutes = (F.extract(F.lit("DAY"), gap) * 24 + F.extract(F.lit("HOUR"), gap)) * 60 + F.extract(F.lit("MINUTE"), gap)
+    return minutes.cast("long") * 60_000_000 + (F.extract(F.lit("SECOND"), gap) * 1_000_000).cast("long")
+
+
+def millis_text(ts: Column) -> Column:
+    """A zone-less timestamp as text with three digits of milliseconds."""
+    text = ts.cast("string")
+    return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 3), 3, "0"))
+
+
 def iso_week(ts: Column) -> Column:
     """ISO-8601 week number, 1 to 53 (weeks start Monday)."""
     return F.weekofyear(ts).cast("int")

@@ -102,7 +102,8 @@ def pagerank(
     D the rank held by vertices without out-edges, until the L1 change of
     the rank vector falls below ``tolerance``.  Edges and ranks are hash
     partitioned on the source vertex once, so each iteration shuffles only
-    the per-destination contributions.  Returns (id, rank).
+    the per-destination contributions.  Returns (id, rank), and raises if
+    ``max_iterations`` do not suffice.
     """
     spark = vertices.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -150,5 +151,5 @@ def pagerank(
         ).first()
         ranks = updated.drop("_old")
         if change < tolerance:
-            break
-    return ranks.select("id", "rank")
+            return ranks.select("id", "rank")
+    raise RuntimeError(f"PageRank still changes by {change} after {max_iterations} iterations")

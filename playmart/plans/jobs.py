@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playmart.functions.timeparts import time_parts
+from playmart.functions.timeparts import millis_text, time_parts
 from playmart.operators.identity import assign_identity
 from playmart.operators.keyed import (
     anti_join_null_safe,
@@ -93,7 +93,7 @@ def run_log_load(spark: SparkSession, root: str) -> DataFrame:
 
 def _key_text(column: str, kind: str) -> F.Column:
     if kind == "timestamp":
-        return F.date_format(F.col(column), "yyyy-MM-dd HH:mm:ss.SSS")
+        return millis_text(F.col(column))
     return F.col(column).cast("string")
 
 
@@ -356,6 +356,7 @@ DELIMITED_OPTIONS = {
     "emptyValue": "''",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "lineSep": "\n",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "quoteAll": "false",
 }
@@ -369,7 +370,7 @@ def write_delimited(df: DataFrame, path: str) -> None:
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Pipe-delimited text read back with a fixed schema."""
     return (
-        spark.read.options(**DELIMITED_OPTIONS)
+        spark.read.options(**DELIMITED_OPTIONS | {"emptyValue": ""})
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .schema(schema)

@@ -23,6 +23,11 @@ def _fact(spark: SparkSession, root: str) -> DataFrame:
     return star.StarSchema(raw.song_lines(), raw.log_lines()).songplays
 
 
+def _fact_without_id(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return star.StarSchema(raw.song_lines(), raw.log_lines()).songplays_without_id
+
+
 def session_artists(fact: DataFrame) -> DataFrame:
     """Distinct (user_id, session_id, artist_id) of fact rows with all three known."""
     return (
@@ -74,7 +79,7 @@ def co_listened_pairs(fact: DataFrame, min_sessions: int = 2, tile: int = 256) -
 
 def co_listened_artists(spark: SparkSession, root: str) -> DataFrame:
     """Artist pairs played in at least two common sessions, with how many."""
-    return co_listened_pairs(_fact(spark, root))
+    return co_listened_pairs(_fact_without_id(spark, root))
 
 
 def co_listen_components(fact: DataFrame) -> DataFrame:
@@ -95,7 +100,7 @@ def co_listen_components(fact: DataFrame) -> DataFrame:
 
 
 def artist_co_listen_components(spark: SparkSession, root: str) -> DataFrame:
-    return co_listen_components(_fact(spark, root))
+    return co_listen_components(_fact_without_id(spark, root))
 
 
 def song_transitions(fact: DataFrame) -> DataFrame:
@@ -181,7 +186,7 @@ def heavy_hitters(
 
 def approx_heavy_hitter_songs(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
     """Songs with about ``share`` of all matched plays or more, with estimated play counts."""
-    matched = _fact(spark, root).where(F.col("song_id").isNotNull()).select("song_id")
+    matched = _fact_without_id(spark, root).where(F.col("song_id").isNotNull()).select("song_id")
     return heavy_hitters(matched, "song_id", share).select(
         "song_id", F.col("est").cast("long").alias("est_plays")
     )

@@ -172,5 +172,5 @@ def recommend_songs(ratings: DataFrame, k: int = 10, rank: int = 16, max_iter: i
 def song_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Ten catalogue songs per listener, ranked by an implicit-feedback ALS model."""
     raw = RawTables(spark, root)
-    fact = star.StarSchema(raw.song_lines(), raw.log_lines()).songplays
+    fact = star.StarSchema(raw.song_lines(), raw.log_lines()).songplays_without_id
     return recommend_songs(implicit_ratings(fact), k)

@@ -14,14 +14,10 @@ from pyspark.sql import functions as F
 
 from playmart.plans.reports import late_event_rows
 from playmart.schemas import ARTIST_KEYS, LOG_SCHEMA, PLAY_PAGE, SONG_KEYS, SONG_SCHEMA
+from playmart.sources.records import is_json_object
 from playmart.tables import RawTables
 
 
-def is_json_object(line: Column) -> Column:
-    """True when the text parses as a JSON object ({...})."""
-    return F.json_object_keys(line).isNotNull()
-
-
 def _as_checks(counts: DataFrame, order: list[str]) -> DataFrame:
     """Turn a one-row frame of named counts into (check, value) rows."""
     return counts.select(*[F.col(c).cast("bigint").alias(c) for c in order]).unpivot(

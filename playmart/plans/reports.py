@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.timeparts import epoch_ms_to_timestamp, week_start
+from playmart.functions.timeparts import epoch_ms_to_timestamp, micros_between, week_start
 from playmart.operators.keyed import keep_first, null_safe_condition
 from playmart.operators.sequence import running_count, sessionize, with_previous
 from playmart.plans import star
@@ -47,7 +47,7 @@ def _top(counts: DataFrame, k: int, by: str, tie: str) -> DataFrame:
 
 
 def plays_per_hour(spark: SparkSession, root: str) -> DataFrame:
-    fact = _schema(spark, root).songplays
+    fact = _schema(spark, root).songplays_without_id
     return fact.groupBy(F.hour("start_time").cast("int").alias("hour"), "level").agg(
         F.count(F.lit(1)).alias("plays"), _listeners().alias("listeners")
     )
@@ -55,7 +55,7 @@ def plays_per_hour(spark: SparkSession, root: str) -> DataFrame:
 
 def top_songs(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     schema = _schema(spark, root)
-    counts = schema.songplays.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(
+    counts = schema.songplays_without_id.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(
         F.count(F.lit(1)).alias("plays")
     )
     top = _top(counts, k, "plays", "song_id")
@@ -70,7 +70,7 @@ def top_songs(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 def top_artists(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     schema = _schema(spark, root)
-    counts = schema.songplays.where(F.col("artist_id").isNotNull()).groupBy("artist_id").agg(
+    counts = schema.songplays_without_id.where(F.col("artist_id").isNotNull()).groupBy("artist_id").agg(
         F.count(F.lit(1)).alias("plays"), _listeners().alias("listeners")
     )
     top = _top(counts, k, "plays", "artist_id")
@@ -80,7 +80,7 @@ def top_artists(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 
 def daily_plays_by_level(spark: SparkSession, root: str) -> DataFrame:
-    fact = _schema(spark, root).songplays
+    fact = _schema(spark, root).songplays_without_id
     return fact.groupBy(F.to_date("start_time").alias("play_date"), "level").agg(
         F.count(F.lit(1)).alias("plays"), _listeners().alias("listeners")
     )
@@ -88,7 +88,7 @@ def daily_plays_by_level(spark: SparkSession, root: str) -> DataFrame:
 
 def song_popularity(spark: SparkSession, root: str) -> DataFrame:
     schema = _schema(spark, root)
-    stats = schema.songplays.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(
+    stats = schema.songplays_without_id.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(
         F.count(F.lit(1)).alias("plays"), _listeners().alias("listeners"), F.max("start_time").alias("last_played")
     )
     return schema.songs.select("song_id", "title").join(stats, "song_id", "left").select(
@@ -101,7 +101,7 @@ def song_popularity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def plays_per_location(spark: SparkSession, root: str) -> DataFrame:
-    fact = _schema(spark, root).songplays
+    fact = _schema(spark, root).songplays_without_id
     return fact.groupBy("location").agg(
         F.count(F.lit(1)).alias("plays"), _listeners().alias("listeners"), _paid().alias("paid_plays")
     )
@@ -114,7 +114,7 @@ def top_songs_per_day(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     played that day; Spark's group limit keeps only k rows per day before
     the window's shuffle.
     """
-    fact = _schema(spark, root).songplays.where(F.col("song_id").isNotNull())
+    fact = _schema(spark, root).songplays_without_id.where(F.col("song_id").isNotNull())
     counts = fact.groupBy(F.to_date("start_time").alias("play_date"), "song_id").agg(
         F.count(F.lit(1)).alias("plays")
     )
@@ -124,7 +124,7 @@ def top_songs_per_day(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
 
 
 def plays_calendar_rollup(spark: SparkSession, root: str) -> DataFrame:
-    fact = _schema(spark, root).songplays
+    fact = _schema(spark, root).songplays_without_id
     parts = fact.select(
         F.month("start_time").cast("int").alias("month"),
         F.weekday("start_time").cast("string").alias("weekday"),
@@ -212,7 +212,7 @@ def session_stats(spark: SparkSession, root: str) -> DataFrame:
         F.min("start_time").alias("first_play"),
         F.max("start_time").alias("last_play"),
     )
-    minutes = F.timestamp_diff("MICROSECOND", F.col("first_play"), F.col("last_play")) / F.lit(60_000_000.0)
+    minutes = micros_between(F.col("first_play"), F.col("last_play")) / F.lit(60_000_000.0)
     return stats.withColumn("minutes", minutes.cast("double"))
 
 
@@ -240,8 +240,10 @@ def unmatched_songs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fold(c: str) -> F.Column:
-    """Text without outer white space, in lower case."""
-    return F.lower(F.regexp_replace(F.col(c), r"(?U)^\s+|\s+$", ""))
+    """Text without outer white space, each letter in its simple lower case."""
+    # lower() turns the first of these letters into two, and the second into another form at the end of a word.
+    text = F.translate(F.col(c), "İΣ", "iσ")
+    return F.lower(F.regexp_replace(text, r"(?U)^\s+|\s+$", ""))
 
 
 def near_miss_plays(spark: SparkSession, root: str, tolerance: float = 0.01) -> DataFrame:
@@ -399,7 +401,7 @@ def paid_conversions(spark: SparkSession, root: str) -> DataFrame:
     paid = plays.where(F.col("level") == "paid").select("user_id", pos.alias("_pos"))
     after = paid.join(first_free, "user_id", "inner").where(F.col("_pos") > F.col("_free"))
     conv = after.groupBy("user_id").agg(F.min("_pos").alias("_paid"), F.first("_free").alias("_free"))
-    hours = F.timestamp_diff("MICROSECOND", F.col("_free.start_time"), F.col("_paid.start_time")) / F.lit(3.6e9)
+    hours = micros_between(F.col("_free.start_time"), F.col("_paid.start_time")) / F.lit(3.6e9)
     return conv.select(
         "user_id",
         F.col("_free.start_time").alias("first_free"),

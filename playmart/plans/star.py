@@ -256,6 +256,20 @@ class StarSchema:
     def songplays(self) -> DataFrame:
         return songplays_table(self.staged)
 
+    @property
+    def songplays_without_id(self) -> DataFrame:
+        """The rows of ``songplays`` without their ids, which take a sort of all plays to number."""
+        return self.matched.select(
+            "start_time",
+            "user_id",
+            "level",
+            "song_id",
+            "artist_id",
+            F.col("sessionId").alias("session_id"),
+            "location",
+            F.col("userAgent").alias("user_agent"),
+        ).distinct()
+
     def tables(self) -> dict[str, DataFrame]:
         return {
             "songs": self.songs,

@@ -22,10 +22,27 @@ def _non_empty(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line") != "")
 
 
+def is_json_object(line: Column) -> Column:
+    """True where the whole text is one JSON object.
+
+    Spark's parser stops at the end of the first value, so the text is read
+    inside an array and inside an object: what follows the value breaks one of them.
+    """
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1, F.lit(False))
+    inside = F.json_object_keys(F.concat(F.lit('{"line":'), line, F.lit("}")))
+    return line.rlike(r"^[ \t\r\n]*\{") & alone & (F.coalesce(F.size(inside), F.lit(0)) == 1)
+
+
+def _objects_only(line: str) -> Column:
+    """The text of a line; one that is not a JSON object fails the query."""
+    text = F.col(line)
+    return F.when(is_json_object(text), text).otherwise(F.raise_error(F.concat(F.lit("not a JSON object: "), text)))
+
+
 def parse_songs(lines: DataFrame) -> DataFrame:
     """Every non-empty catalogue line as a typed song record plus ``present_keys``."""
     record = F.struct(
-        F.from_json("line", SONG_SCHEMA, {"mode": "FAILFAST"}).alias("_r"),
+        F.from_json(_objects_only("line"), SONG_SCHEMA, {"mode": "FAILFAST"}).alias("_r"),
         F.json_object_keys("line").alias("present_keys"),
     )
     parsed = _non_empty(lines).select("file_path", "line_no", F.inline(F.array(record)))
@@ -36,7 +53,7 @@ def parse_songs(lines: DataFrame) -> DataFrame:
 
 def parse_logs(lines: DataFrame) -> DataFrame:
     """Every non-empty log line as a typed event, in the fixed log schema."""
-    record = F.from_json("line", LOG_SCHEMA, {"mode": "FAILFAST"})
+    record = F.from_json(_objects_only("line"), LOG_SCHEMA, {"mode": "FAILFAST"})
     return _non_empty(lines).select("file_path", "line_no", F.inline(F.array(record)))
 
 
