@@ -36,6 +36,9 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.tokenizer.encode_special_tokens = True
         self.memory = memory
+        # A tokenizer that ignores case and white space meets fewer distinct pieces without them.
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.plain = ids(" \n A  B ") == ids("a b") and not ids(" \n")
         self._forget()
 
     def _forget(self) -> None:
@@ -58,9 +61,9 @@ class Encoder:
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """(offsets, ids): text i has ids[offsets[i]:offsets[i+1]], the end id last; a null text is empty."""
         texts = pc.fill_null(texts, "")
-        whole = pc.match_substring_regex(texts, ENCODE_WHOLE)
-        cut = pc.replace_substring_regex(texts, WORD_THEN_MARK, "\\1\x00\\2")
-        cut = pc.if_else(whole, "", pc.replace_substring(cut, " ", "\x00 "))
+        whole = pc.match_substring(texts, CUT) if self.plain else pc.match_substring_regex(texts, ENCODE_WHOLE)
+        cut = pc.replace_substring_regex(pc.ascii_lower(texts) if self.plain else texts, WORD_THEN_MARK, "\\1\x00\\2")
+        cut = pc.if_else(whole, "", pc.replace_substring(cut, " ", CUT if self.plain else "\x00 "))
         split = pc.split_pattern(cut, CUT)
         owner = pc.list_parent_indices(split).to_numpy(zero_copy_only=False).astype(np.int64)
         coded = split.flatten().dictionary_encode()
