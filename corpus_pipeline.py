@@ -16,10 +16,9 @@ from playmart.llm.near_duplicates import near_duplicate_groups
 from playmart.llm.packing import pack_documents
 from playmart.llm.quality import fit_quality
 from playmart.llm.storage import saved
-from playmart.llm.toxicity import fit_toxicity
+from playmart.llm.toxicity import TOXIC, fit_toxicity
 
 POOR = 0.3  # documents of a lower quality score go
-TOXIC = 0.5  # documents of this toxicity score or more go
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:

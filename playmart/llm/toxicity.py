@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from playmart.llm.learning import Adam, Bags, fold, labelled_sample, log_loss, sigmoid, with_score
 from playmart.llm.shingles import MIX, coded_words, mix
 
+TOXIC = 0.3  # texts of this score or more are predicted toxic
 BUCKETS = 1 << 17
 SPAN = 2  # words averaged together
 LENGTHS = (3, 4, 5)  # characters in an n-gram, with the marks before and after a word
@@ -166,10 +167,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: tuple[int, int]
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of all of ``documents``, learned from three quarters of ``labels``.
 
-    Returns doc_id, held_out (the document's label was not learned from), score and predicted (1 from 0.3 on).
+    Returns doc_id, held_out (the document's label was not learned from), score and predicted (1 from TOXIC on).
     """
     docs, labels = spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/labels.parquet")
     model = fit_toxicity(docs, labels.where(fold("doc_id", 4) != 2))
     return toxicity_scores(docs, model).select(
-        "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+        "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted")
     )

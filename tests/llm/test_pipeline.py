@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from playmart.llm.toxicity import fit_toxicity, toxicity_scores
 from tests.conftest import data_dir
 
 
@@ -23,6 +24,14 @@ def test_stages_drop_what_they_name(spark):
     assert share(left, "quality", 0) < 0.2 * share(docs, "quality", 0)
 
 
+def test_no_document_predicted_toxic_stays(spark):
+    root = data_dir("sf0.01")
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    scores = toxicity_scores(docs, fit_toxicity(docs, spark.read.parquet(f"{root}/labels.parquet")))
+    expected = {r["doc_id"] for r in scores.where("score < 0.3").collect()}
+    assert {r["doc_id"] for r in corpus_pipeline.not_toxic(spark, docs, root).collect()} == expected
+
+
 @pytest.mark.parametrize("scale", ["odd"])
 def test_nulls_and_repeats_pass_every_stage(spark, scale):
     docs = spark.read.parquet(f"{data_dir(scale)}/documents.parquet").withColumn("score", F.lit("x"))
