@@ -50,11 +50,11 @@ class Automaton:
                 for early in [first, *after[:-1]]:
                     self._skip(early, state)
             else:
-                number = numbers[word]
-                if not opened:
-                    self.mandatory.add(number)
+                either = [numbers[w] for w in word.split("|")]
+                if not opened and len(either) == 1:
+                    self.mandatory.add(either[0])
                 after_word = self._new()
-                self.steps[state][number] = after_word
+                self.steps[state].update(dict.fromkeys(either, after_word))
                 state = after_word
         if opened:
             raise ValueError("optional region without an end")
@@ -102,7 +102,7 @@ class LicenseScanner:
     """Finds the places of phrases and templates in batches of texts."""
 
     def __init__(self, templates: Mapping[str, str], phrases: Mapping[str, str]):
-        vocabulary = sorted({w for t in templates.values() for _, w in MARK.findall(t) if w} | {w for p in phrases for w in p.split()})
+        vocabulary = sorted({w for t in templates.values() for _, e in MARK.findall(t) if e for w in e.split("|")} | {w for p in phrases for w in p.split()})
         numbers = {w: k for k, w in enumerate(vocabulary)}
         self.vocabulary = pa.array(vocabulary, pa.string())
         self.phrases = [([numbers[w] for w in p.split()], label) for p, label in phrases.items()]
@@ -128,12 +128,14 @@ class LicenseScanner:
                 at = at[(words[at + k] == word) & (owner[at + k] == owner[at])]
             places += [(int(owner[a]), int(a - first[owner[a]]), len(phrase), label, True) for a in at]
         known = words != OTHER
-        pairs = np.unique(owner[known] * len(self.vocabulary) + words[known])
-        holders = {w: pairs[pairs % len(self.vocabulary) == w] // len(self.vocabulary) for w in {w for a, _ in self.automata for w in a.mandatory}}
+        pairs = np.unique(words[known].astype(np.int64) * len(texts) + owner[known])
+        holders = np.split(pairs % len(texts), np.searchsorted(pairs, np.arange(1, len(self.vocabulary)) * len(texts)))
         for automaton, label in self.automata:
             texts_with = None
-            for word in automaton.mandatory:
-                texts_with = holders[word] if texts_with is None else np.intersect1d(texts_with, holders[word])
+            for word in sorted(automaton.mandatory, key=lambda w: len(holders[w])):
+                texts_with = holders[word] if texts_with is None else np.intersect1d(texts_with, holders[word], assume_unique=True)
+                if not len(texts_with):
+                    break
             for text in texts_with.tolist():
                 own = words[first[text] : first[text] + count[text]].tolist()
                 at = 0
