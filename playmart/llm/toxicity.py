@@ -102,8 +102,8 @@ class ToxicityModel:
 def train_toxicity(texts: pa.Array, labels: np.ndarray, dimensions: int = 4, rounds: int = 80, seed: int = 7) -> ToxicityModel:
     """Fit embeddings and softmax together; a fifth of the texts decides when to stop.
 
-    N-grams in less than 0.7 % of the texts are left out: they would only name
-    single documents.  With texts of one class only, every text scores the
+    N-grams in fewer than five texts (of a small sample, in less than 0.7 %) are
+    left out: they would only name single documents.  With texts of one class only, every text scores the
     share of toxic ones (0.5 without texts).
     """
     if len(np.unique(labels)) < 2:
@@ -113,7 +113,7 @@ def train_toxicity(texts: pa.Array, labels: np.ndarray, dimensions: int = 4, rou
     pairs = np.unique(text.owner * len(text.distinct) + text.codes)
     documents = np.bincount(pairs % len(text.distinct), minlength=len(text.distinct))
     spread = np.bincount(text.bucket, weights=documents[text.of_word], minlength=BUCKETS)
-    common = spread[text.bucket] >= max(2, round(0.007 * len(texts)))
+    common = spread[text.bucket] >= min(5, max(2, round(0.007 * len(texts))))
     text.of_word, text.bucket = text.of_word[common], text.bucket[common]
     used, place = np.unique(text.bucket, return_inverse=True)
 

@@ -38,6 +38,17 @@ def test_misspelt_insults_score_like_known_ones():
     assert clean < 0.3 < unseen
 
 
+def test_insults_of_a_few_texts_are_learned():
+    # Sentences and insults made up for this test.
+    random = np.random.default_rng(5)
+    plain = ["river", "stone", "letter", "garden", "window", "paper", "morning", "engine", "winter", "market"]
+    sentence = lambda *more: " ".join(random.permutation([*random.choice(plain, 12), *more]))
+    texts = [sentence() for _ in range(1500)] + [sentence("blockhead") for _ in range(490)] + [sentence("zuffguzz") for _ in range(10)]
+    model = train_toxicity(pa.array(texts), np.repeat([0, 1], [1500, 500]))
+    clean, rare = model.score(pa.array([sentence(), sentence("zuffguzz")]))
+    assert clean < 0.3 < rare
+
+
 @pytest.mark.parametrize(("fit", "score"), [(fit_quality, quality_scores), (fit_toxicity, toxicity_scores)])
 def test_odd_rows_get_a_score(spark, documents, odd_rows, fit, score):
     docs = documents(odd_rows)
