@@ -32,6 +32,12 @@ def _unused(name: str, docs: DataFrame) -> str:
     return name
 
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a stored number for every row, also of those without an id, and the name of its column."""
+    row = _unused("row", docs)
+    return saved(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-rows"), row
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject; it learns from labelled documents."""
     model = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -47,8 +53,16 @@ def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, and one row of each repeated doc_id and text."""
-    kept = _without(docs, near_duplicate_groups(docs).where("NOT kept"))
+    """One document of each group of near duplicates, and one row of each repeated doc_id and text.
+
+    The smallest doc_id of a group stays; a row without an id stays if no row of its group has one.
+    """
+    rows, row = _numbered(docs)
+    groups = near_duplicate_groups(rows.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row), "component_id")
+    named = groups.join(rows.select(row, F.col("doc_id").cast("long").alias("doc_id")), row)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row))
+    stay = saved(named.groupBy("component_id").agg(first.alias("first")).select(f"first.{row}"), "kept-rows")
+    kept = rows.join(stay, row, "left_semi").select(*docs.columns)
     repeated = kept.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("doc_id IS NOT NULL AND n > 1")
     again = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns)
     return _without(kept, repeated).unionByName(again.dropDuplicates(["doc_id", "text"]))
@@ -56,8 +70,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of the benchmark."""
-    found = contaminated_documents(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return _without(docs, found.where("contaminated"))
+    rows, row = _numbered(docs)
+    found = contaminated_documents(rows.select(F.col(row).alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return rows.join(found.where("contaminated").select(F.col("doc_id").alias(row)), row, "left_anti").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

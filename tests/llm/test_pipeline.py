@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from playmart.llm.toxicity import fit_toxicity, toxicity_scores
 from tests.conftest import data_dir
+from tests.llm.conftest import made_up_text
 
 
 def test_stages_drop_what_they_name(spark):
@@ -32,6 +33,16 @@ def test_no_document_predicted_toxic_stays(spark):
     assert {r["doc_id"] for r in corpus_pipeline.not_toxic(spark, docs, root).collect()} == expected
 
 
+def test_rows_without_an_id_are_compared_too(spark, documents):
+    root = data_dir("sf0.001")
+    passage = spark.read.parquet(f"{root}/benchmark.parquet").where("size(split(text, ' ')) >= 10").first()["text"]
+    copied, one, other = (made_up_text(seed, 50) for seed in (1, 2, 3))
+    docs = documents([(None, copied), (1, copied), (3, copied), (None, passage), (2, one), (2, other), (None, None)])
+    left = lambda stage: {(r["doc_id"], r["text"]) for r in stage(spark, docs, root).collect()}
+    assert left(corpus_pipeline.one_of_each_group) == {(1, copied), (None, passage), (2, one), (2, other), (None, None)}
+    assert left(corpus_pipeline.uncontaminated) == {(None, copied), (1, copied), (3, copied), (2, one), (2, other), (None, None)}
+
+
 @pytest.mark.parametrize("scale", ["odd"])
 def test_nulls_and_repeats_pass_every_stage(spark, scale):
     docs = spark.read.parquet(f"{data_dir(scale)}/documents.parquet").withColumn("score", F.lit("x"))
