@@ -10,11 +10,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def int_or_null(text: Column | str) -> Column:
+    """Text that is a decimal int in range as INT, else NULL."""
+    text = F.col(text) if isinstance(text, str) else text
+    # A cast alone would also take padded text.
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("int"))
+
+
 def strict_int(text: Column | str, column: str) -> Column:
     """Text to INT: '' and NULL give NULL; other text must be a decimal int in range."""
     text = F.col(text) if isinstance(text, str) else text
-    # A cast alone would also take padded text.
-    parsed = F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("int"))
+    parsed = int_or_null(text)
     return (
         F.when(text.isNull() | (text == ""), F.lit(None).cast("int"))
         .when(

@@ -8,6 +8,7 @@ wrote, read back from the table.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +24,9 @@ from playmart.operators.keyed import (
     keep_last,
     null_safe_condition,
 )
-from playmart.plans import incremental, loads, star
+from playmart.plans import corrections, incremental, loads, star
 from playmart.schemas import BUSINESS_COLUMNS
-from playmart.session import new_run_dir
+from playmart.session import new_run_dir, shared_dir
 from playmart.sources.lines import read_json_tree
 from playmart.tables import RawTables
 from playmart.warehouse import Warehouse, insert_new
@@ -54,6 +55,11 @@ def fresh_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
     return Warehouse(spark, location, database=f"playmart_{purpose}_{uuid.uuid4().hex[:12]}")
 
 
+def main_warehouse(spark: SparkSession) -> Warehouse:
+    """The warehouse that whole loads keep up to date, at one place in the shared folder."""
+    return Warehouse(spark, f"{shared_dir(spark)}/playmart/warehouse")
+
+
 def _raw(spark: SparkSession, root: str) -> RawTables:
     return RawTables(spark, root)
 
@@ -67,10 +73,37 @@ def loaded_songplays(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_star_schema_etl(spark: SparkSession, root: str) -> DataFrame:
-    """Build and write all five tables; return the songplays fact as written."""
+    """Build all five tables and replace those of the last load; return the songplays fact as written."""
+    raw = _raw(spark, root)
+    return loads.star_schema_etl(raw.song_lines(), raw.log_lines(), main_warehouse(spark))
+
+
+def late_catalogue_backfill(spark: SparkSession, root: str, boundary: str = "song_data/N") -> DataFrame:
+    """Load the log with the song files before ``boundary``, then the others, and bring the fact up to date.
+
+    Returns the fact; ``repaired`` marks the rows that the late files added.
+    """
+    raw, warehouse = _raw(spark, root), fresh_warehouse(spark, "backfill")
+    songs, late = raw.song_lines(), F.col("file_path") >= boundary
+    loads.star_schema_etl(songs.where(~late), raw.log_lines(), warehouse)
+    last_id = corrections.backfill_catalogue(songs.where(late), star.plays(star.events(raw.log_lines())), warehouse)
+    return warehouse.read("songplays").withColumn("repaired", F.col("id") > last_id)
+
+
+def reset_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Fill songplays and users from an earlier load, reset the warehouse, and describe its tables."""
+    raw, warehouse = _raw(spark, root), fresh_warehouse(spark, "reset").create()
+    to_int = F.col("user_id").cast("int")
+    warehouse.overwrite("songplays", loaded_songplays(spark, root).withColumn("user_id", to_int))
+    warehouse.overwrite("users", raw.loaded_users().withColumn("user_id", to_int))
+    return warehouse.reset().describe()
+
+
+def erase_listeners(spark: SparkSession, root: str, user_ids: Sequence[int] = (26, 15)) -> DataFrame:
+    """Write the raw log and the loaded tables without the given listeners; count the rows removed and kept."""
     raw = _raw(spark, root)
-    result = loads.star_schema_etl(raw.song_lines(), raw.log_lines(), fresh_warehouse(spark, "etl"))
-    return result.table("songplays")
+    tables = {"loaded_songplays": raw.loaded_songplays(), "loaded_users": raw.loaded_users()}
+    return corrections.erase_listeners(spark, raw.log_lines(), tables, user_ids, fresh_warehouse(spark, "erasure"))
 
 
 def load_compacted_catalogue(spark: SparkSession, root: str) -> DataFrame:
@@ -303,18 +336,20 @@ def merge_user_levels(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_duplicates(loaded: DataFrame) -> DataFrame:
     """Ids of rows that repeat an earlier (smaller-id) row in all business columns."""
-    keepers = loaded.where(F.col("id").isNotNull()).groupBy(*BUSINESS_COLUMNS).agg(F.min("id").alias("keep"))
-    with_keep = loaded.where(F.col("id").isNotNull()).join(
-        keepers, null_safe_condition(loaded, keepers, [(c, c) for c in BUSINESS_COLUMNS]), "inner"
-    )
-    return with_keep.where(F.col("id") != F.col("keep")).select("id")
+    known = loaded.where(F.col("id").isNotNull())
+    # Only rows that occur more than once are looked up again.
+    repeated = known.groupBy(*BUSINESS_COLUMNS).agg(F.min("id").alias("keep"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    copies = known.join(repeated, null_safe_condition(known, repeated, [(c, c) for c in BUSINESS_COLUMNS]))
+    return copies.where(F.col("id") != F.col("keep")).select("id")
 
 
 def delete_duplicate_ids(spark: SparkSession, root: str) -> DataFrame:
-    """The loaded fact without the later copies of duplicate rows."""
+    """The loaded fact without the later copies of duplicate rows, which are kept in the table songplays_removed."""
     loaded = loaded_songplays(spark, root)
-    kept, _removed = delete_by_id(loaded, fact_duplicates(loaded))
-    return kept.select(*LOADED_SONGPLAYS_COLUMNS)
+    kept, removed = delete_by_id(loaded, fact_duplicates(loaded).persist(StorageLevel.MEMORY_AND_DISK))
+    warehouse = fresh_warehouse(spark, "deletions")
+    warehouse.publish({name: df.select(*LOADED_SONGPLAYS_COLUMNS) for name, df in (("songplays_kept", kept), ("songplays_removed", removed))})
+    return warehouse.read("songplays_kept")
 
 
 def dedupe_loaded_fact(spark: SparkSession, root: str) -> DataFrame:
@@ -561,11 +596,6 @@ def load_catalogue_files(spark: SparkSession, song_root: str) -> loads.Catalogue
     return loads.catalogue_load(read_json_tree(spark, song_root), fresh_warehouse(spark, "catalogue"))
 
 
-def catalogue_load_from_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Catalogue half of the load from the song lines table; returns the songs table."""
-    return loads.catalogue_load(_raw(spark, root).song_lines(), fresh_warehouse(spark, "catalogue")).songs
-
-
 def run_incremental_load(spark: SparkSession, root: str, files_per_batch: int = 16) -> DataFrame:
     """Load the catalogue, then the log a batch of files at a time; returns songplays."""
     raw = _raw(spark, root)
@@ -573,3 +603,17 @@ def run_incremental_load(spark: SparkSession, root: str, files_per_batch: int =
         raw.song_lines(), raw.log_lines(), fresh_warehouse(spark, "incremental"), files_per_batch
     )
     return job.run()
+
+
+# ---------------------------------------------------------------- reference SQL of corrections (DuckDB)
+
+ERASE_LISTENERS_SQL = """
+SELECT 'log_lines' AS table_name, count(*) FILTER (WHERE gone) AS rows_removed, count(*) FILTER (WHERE NOT gone) AS rows_kept
+FROM (SELECT line <> '' AND coalesce(json_extract_string(nullif(line, ''), '$.userId') IN ('26', '15'), false) AS gone FROM log_lines)
+UNION ALL
+SELECT 'loaded_songplays', count(*) FILTER (WHERE coalesce(user_id IN (26, 15), false)),
+       count(*) FILTER (WHERE NOT coalesce(user_id IN (26, 15), false)) FROM loaded_songplays
+UNION ALL
+SELECT 'loaded_users', count(*) FILTER (WHERE coalesce(user_id IN (26, 15), false)),
+       count(*) FILTER (WHERE NOT coalesce(user_id IN (26, 15), false)) FROM loaded_users
+"""

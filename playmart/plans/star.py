@@ -60,7 +60,11 @@ def catalogue_records(song_lines: DataFrame, first_per_file: bool = True) -> Dat
     files holding many songs.  Every non-empty line is parsed either way, so a
     bad line anywhere fails the load.
     """
-    records = parse_songs(song_lines)
+    return gated_records(parse_songs(song_lines), first_per_file)
+
+
+def gated_records(records: DataFrame, first_per_file: bool = True) -> DataFrame:
+    """Parsed song records, by default the first of each file, with their key gates."""
     if first_per_file:
         records = first_record_per_file(records)
     return require_fields(records)
@@ -203,6 +207,12 @@ def staged_songplays(matched: DataFrame) -> DataFrame:
     return numbered.select(*table_columns("songplays"))
 
 
+def fact_rows(matched: DataFrame) -> DataFrame:
+    """The distinct fact rows of matched plays, without ids."""
+    renamed = {"sessionId": "session_id", "userAgent": "user_agent"}
+    return matched.withColumnsRenamed(renamed).select(*BUSINESS_COLUMNS).distinct()
+
+
 def dedupe_songplays(staged: DataFrame, with_copies: bool = False) -> DataFrame:
     """One row per distinct business columns (NULLs equal), keeping the smallest id."""
     aggs = [F.min("id").alias("id")]
@@ -220,9 +230,17 @@ class StarSchema:
     """The five tables built from catalogue and log lines, sharing one parse of each."""
 
     def __init__(self, song_lines: DataFrame, log_lines: DataFrame, first_per_file: bool = True):
-        self.records = catalogue_records(song_lines, first_per_file)
-        self.events = events(log_lines)
-        self.plays = plays(self.events)
+        self._build(catalogue_records(song_lines, first_per_file), events(log_lines))
+
+    @classmethod
+    def of_records(cls, records: DataFrame, events_df: DataFrame) -> "StarSchema":
+        """The tables built from gated song records and typed events."""
+        schema = cls.__new__(cls)
+        schema._build(records, events_df)
+        return schema
+
+    def _build(self, records: DataFrame, events_df: DataFrame) -> None:
+        self.records, self.events, self.plays = records, events_df, plays(events_df)
 
     @property
     def songs(self) -> DataFrame:
@@ -259,16 +277,7 @@ class StarSchema:
     @property
     def songplays_without_id(self) -> DataFrame:
         """The rows of ``songplays`` without their ids, which take a sort of all plays to number."""
-        return self.matched.select(
-            "start_time",
-            "user_id",
-            "level",
-            "song_id",
-            "artist_id",
-            F.col("sessionId").alias("session_id"),
-            "location",
-            F.col("userAgent").alias("user_agent"),
-        ).distinct()
+        return fact_rows(self.matched)
 
     def tables(self) -> dict[str, DataFrame]:
         return {

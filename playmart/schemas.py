@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import types as T
 
 # One catalogue record: a JSON object per line of a song file.
@@ -135,6 +137,6 @@ def table_key(name: str) -> list[str]:
     return list(TABLES[name]["key"])
 
 
-def table_ddl_columns(name: str) -> str:
+def table_ddl_columns(name: str, without: Sequence[str] = ()) -> str:
     """The column list of a table as DDL text."""
-    return ", ".join(f"`{c}` {t}" for c, t in TABLES[name]["columns"])
+    return ", ".join(f"`{c}` {t}" for c, t in TABLES[name]["columns"] if c not in without)

@@ -19,8 +19,8 @@ from playmart.operators.keyed import keep_first
 from playmart.operators.pruning import same_days_epoch_ms
 from playmart.operators.sequence import sessionize
 from playmart.plans import star
-from playmart.schemas import LOG_SCHEMA
 from playmart.session import new_run_dir
+from playmart.sources.records import parse_logs
 from playmart.streaming.batches import BatchDataset, read_line_stream, run_to_completion
 from playmart.tables import RawTables
 
@@ -112,13 +112,7 @@ class DistinctLines:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         lines = batch.where(F.col("line") != "").withColumn("digest", F.unhex(F.sha2("line", 256)))
         first = keep_first(lines.select("digest", *LOAD_ORDER, "line"), ["digest"], LOAD_ORDER)
-        record = F.from_json("line", LOG_SCHEMA, {"mode": "FAILFAST"})
-        fields = ("ts", "userId", "page", "sessionId")
-        parsed = (
-            first.select("digest", *LOAD_ORDER, record.alias("_r"))
-            .select("digest", *LOAD_ORDER, *[F.col("_r").getField(c).alias(c) for c in fields])
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
+        parsed = parse_logs(first, keep=["digest"]).select(*self.EMITTED.names).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             seen = self.emitted.read(before=batch_id).where(same_days_epoch_ms(parsed, "ts")).select("digest")
             self.emitted.write(batch_id, parsed.join(seen, "digest", "left_anti"))
@@ -154,8 +148,7 @@ class NewListeners:
         self.checkpoint = f"{run_dir}/checkpoint"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        plays = _plays(batch).where(F.col("user_id").isNotNull())
-        rows = plays.select(
+        rows = star.fail_on_null(_plays(batch), "user_id", "users").select(
             *LOAD_ORDER,
             "user_id",
             F.col("firstName").alias("first_name"),
