@@ -76,7 +76,10 @@ def running_count(
     name: str,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``name`` = number of rows with ``flag`` true up to and including each row, per key."""
+    """Add ``name`` = number of rows with ``flag`` true up to and including each row, per key.
+
+    A whole-number ``flag`` is summed instead.
+    """
     keys, order = list(keys), list(order)
     seg = segment(df, keys, order, partitions)
     hit = F.col(flag).cast("long")
@@ -89,6 +92,31 @@ def running_count(
     return joined.select(*df.columns, (F.col("_local") + F.col("_offset")).alias(name))
 
 
+def smallest_reaching(df: DataFrame, column: str, percent: int, widths: Sequence[int]) -> int | None:
+    """The smallest value of a whole-number column with ``percent`` % of the rows at or below it; NULLs don't count.
+
+    Rows are counted in bins of the first width, then those of the bin that holds
+    the value in bins of the next, down to 1.  So an exact answer takes no sort,
+    and only bin counts are put in order.
+    """
+    value = F.col(column)
+    rows = df.where(value.isNotNull()).select(value)
+    missing, low, previous = None, 0, None
+    for width in widths:
+        within = rows if previous is None else rows.where((value >= low) & (value < low + previous))
+        bins = within.groupBy(F.floor(value / width).alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+        if missing is None:
+            total = bins.agg(F.sum("n")).collect()[0][0]
+            if not total:
+                return None
+            missing = -(-total * percent // 100)
+        running = bins.withColumn("upto", F.sum("n").over(Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)))
+        found = running.where(F.col("upto") >= missing).orderBy("bin").limit(1).collect()[0]
+        missing -= found["upto"] - found["n"]
+        low, previous = found["bin"] * width, width
+    return low
+
+
 def running_max_before(
     df: DataFrame,
     keys: Sequence[str],

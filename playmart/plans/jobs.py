@@ -27,7 +27,7 @@ from playmart.operators.keyed import (
 from playmart.plans import corrections, incremental, loads, star
 from playmart.schemas import BUSINESS_COLUMNS
 from playmart.session import new_run_dir, shared_dir
-from playmart.sources.lines import read_json_tree
+from playmart.sources.lines import read_json_tree, write_compacted
 from playmart.tables import RawTables
 from playmart.warehouse import Warehouse, insert_new
 
@@ -587,6 +587,16 @@ def scan_json_tree(spark: SparkSession, tree_root: str) -> DataFrame:
     return read_json_tree(spark, tree_root)
 
 
+def compact_song_files(spark: SparkSession, song_root: str) -> DataFrame:
+    """Rewrite the song files under ``song_root`` as few large files; returns the lines read back from these.
+
+    The original files stay as they are.
+    """
+    path = new_run_dir(spark, "compacted-files")
+    write_compacted(read_json_tree(spark, song_root), path)
+    return spark.read.parquet(path)
+
+
 def load_catalogue_files(spark: SparkSession, song_root: str) -> loads.CatalogueLoad:
     """Load songs and artists from the song files under ``song_root``.
 

@@ -53,7 +53,7 @@ def log_quality(log_lines: DataFrame) -> DataFrame:
         ).alias("plays_without_song"),
         F.count_if(~F.coalesce(F.col("level").isin("free", "paid"), F.lit(False))).alias("bad_level"),
         F.count_if(F.col("ts").isNull()).alias("null_ts"),
-        (F.count(F.lit(1)) - F.countDistinct("line")).alias("repeated_lines"),
+        (F.count(F.lit(1)) - F.countDistinct(F.sha2("line", 256))).alias("repeated_lines"),
     )
     late = late_event_rows(events).agg(F.count(F.lit(1)).alias("late_events"))
     return (

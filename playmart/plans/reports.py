@@ -154,11 +154,9 @@ def songs_by_decade(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- log reports
 
 
-def _distinct_play_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Plays with a user, each distinct line text once (its first copy in load order)."""
-    lines = RawTables(spark, root).log_lines().where(F.col("line") != "")
-    first = keep_first(lines, ["line"], ["file_path", "line_no"])
-    plays = star.plays(star.events(first))
+def _distinct_play_lines(spark: SparkSession, root: str, columns: list[str], ordered: bool = False) -> DataFrame:
+    """Plays with a user, each distinct line text once."""
+    plays = star.distinct_plays(RawTables(spark, root).log_lines(), columns, ordered)
     return plays.where(F.col("user_id").isNotNull())
 
 
@@ -173,7 +171,7 @@ def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listening_time_per_user(spark: SparkSession, root: str) -> DataFrame:
-    plays = _distinct_play_lines(spark, root)
+    plays = _distinct_play_lines(spark, root, ["user_id", "start_time", "length"])
     return plays.groupBy("user_id", F.to_date("start_time").alias("play_date")).agg(
         F.count(F.lit(1)).alias("plays"),
         F.sum("length").alias("seconds"),
@@ -182,7 +180,7 @@ def listening_time_per_user(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_activity_span(spark: SparkSession, root: str) -> DataFrame:
-    plays = _distinct_play_lines(spark, root)
+    plays = _distinct_play_lines(spark, root, ["user_id", "start_time", "sessionId", "level"])
     return plays.groupBy("user_id").agg(
         F.min("start_time").alias("first_play"),
         F.max("start_time").alias("last_play"),
@@ -202,7 +200,7 @@ def _match_flags(plays: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def session_stats(spark: SparkSession, root: str) -> DataFrame:
-    plays = _distinct_play_lines(spark, root)
+    plays = _distinct_play_lines(spark, root, ["user_id", "start_time", "sessionId", "song", "artist", "length"])
     flagged = _match_flags(plays, _schema(spark, root).lookup)
     song_key = F.when(F.col("song").isNotNull(), F.struct("song", "artist", "length"))
     stats = flagged.groupBy("user_id", F.col("sessionId").alias("session_id")).agg(
@@ -309,7 +307,7 @@ def song_id_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def replayed_lines(spark: SparkSession, root: str) -> DataFrame:
     lines = RawTables(spark, root).log_lines().where(F.col("line") != "")
     pos = F.struct("file_path", "line_no")
-    stats = lines.groupBy("line").agg(
+    stats = lines.groupBy(F.unhex(F.sha2("line", 256)).alias("digest")).agg(
         F.count(F.lit(1)).alias("copies"), F.min(pos).alias("_first"), F.max(pos).alias("_last")
     )
     return stats.where(F.col("copies") > 1).select(
@@ -354,7 +352,7 @@ def page_counts_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 def _ordered_plays(spark: SparkSession, root: str, distinct_lines: bool) -> DataFrame:
     if distinct_lines:
-        plays = _distinct_play_lines(spark, root)
+        plays = _distinct_play_lines(spark, root, ["user_id", "start_time", "level"], ordered=True)
     else:
         plays = star.plays(star.events(RawTables(spark, root).log_lines()))
     return plays.where(F.col("user_id").isNotNull() & F.col("level").isNotNull()).select(

@@ -16,9 +16,15 @@ from pyspark.sql import functions as F
 LINE_COLUMNS = ["file_path", "line_no", "line"]
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table of raw lines with their file and line number."""
-    return spark.read.parquet(path).select(*LINE_COLUMNS)
+def write_compacted(lines: DataFrame, path: str, file_bytes: int = 64 << 20) -> None:
+    """Write the non-empty lines, in load order, as at most one Parquet file and another for each full ``file_bytes`` of text.
+
+    Each line keeps its original file and line number, and its text to the byte.
+    """
+    lines = lines.where(F.col("line") != "").select(*LINE_COLUMNS)
+    text = lines.agg(F.sum(F.octet_length("line"))).collect()[0][0] or 0
+    ordered = lines.repartitionByRange(1 + text // file_bytes, "file_path", "line_no").sortWithinPartitions("file_path", "line_no")
+    ordered.write.parquet(path)
 
 
 def _root_path(root: str) -> str:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from playmart.plans import core, jobs, quality, reports
+from playmart.plans import activity, core, jobs, quality, reports
 from playmart.plans.reference_sql import over_star_views
 from playmart.streaming import jobs as streams
 from tests.conftest import assert_same_bag, data_dir, duck_over
@@ -85,6 +85,8 @@ CASES = [
     ),
     ("log_quality_report", quality.log_quality_report, quality.LOG_QUALITY_REPORT_SQL),
     ("catalogue_quality_report", quality.catalogue_quality_report, quality.CATALOGUE_QUALITY_REPORT_SQL),
+    ("peak_concurrent_plays", activity.peak_concurrent_plays, activity.PEAK_CONCURRENT_PLAYS_SQL),
+    ("upgrade_funnel", activity.upgrade_funnel, activity.UPGRADE_FUNNEL_SQL),
     ("project_songs", core.project_songs, core.PROJECT_SONGS_SQL),
     ("project_artists", core.project_artists, core.PROJECT_ARTISTS_SQL),
     ("project_time", core.project_time, core.PROJECT_TIME_SQL),
