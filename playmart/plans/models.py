@@ -1,176 +1,289 @@
 """Models trained on listening behaviour: upgrade propensity and song recommendations.
 
-Both build their features with DataFrame aggregations and train with Spark
-ML, whose estimators run distributed (logistic regression by tree-aggregated
-gradients, ALS by blocked alternating least squares), so neither the
-training data nor the model passes through the driver.
+Both come with a test on later plays.  Features and scores are DataFrame
+aggregations and the estimator of Spark ML runs distributed, so neither the
+training data nor the listeners pass through the driver.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.conform import strict_int
 from playmart.functions.timeparts import epoch_ms_to_timestamp
 from playmart.operators.identity import assign_identity
+from playmart.operators.sequence import running_count, smallest_reaching, with_previous
 from playmart.plans import star
+from playmart.schemas import PLAY_PAGE
 from playmart.tables import RawTables
 
+DAY = 86_400_000  # milliseconds
+BINS = (DAY, 60_000, 1)
+
+# ---------------------------------------------------------------- upgrade propensity
+
 # Pages counted as activity features, as the log names them.
 ACTIVITY_PAGES = [
     "NextSong", "Thumbs Up", "Thumbs Down", "Add to Playlist", "Add Friend", "Roll Advert",
-    "Home", "Help", "Settings", "Error", "Upgrade", "Downgrade", "Logout",
+    "Home", "Help", "Settings", "Error", "Upgrade", "Downgrade", "Submit Downgrade", "Logout",
 ]
-CONVERSION_PAGE = "Submit Upgrade"
+FEATURES = ["n_" + page.lower().replace(" ", "_") for page in ACTIVITY_PAGES]
+FEATURES += ["sessions", "active_days", "paid_plays", "days_known", "days_silent"]
 
 
-def _feature_name(page: str) -> str:
-    return "n_" + page.lower().replace(" ", "_")
+def listener_events(log_lines: DataFrame) -> DataFrame:
+    """Events of logged-in listeners, lines of one text once, with where they stand in load order."""
+    known = F.col("ts").isNotNull() & (F.col("userId") != "")
+    return star.distinct_events(log_lines, ["user_id", "page", "level", "sessionId", "ts"], known, ordered=True)
 
 
-FEATURES = [_feature_name(p) for p in ACTIVITY_PAGES] + ["sessions", "active_days", "span_days"]
+def free_listeners(events: DataFrame, until: int) -> DataFrame:
+    """Listeners whose last play up to ``until`` was a free one, with their number of plays."""
+    plays = events.where((F.col("page") == PLAY_PAGE) & F.col("level").isNotNull() & (F.col("ts") <= until))
+    last = plays.groupBy("user_id").agg(F.max_by("level", F.struct("ts", *star.LOAD_ORDER)).alias("level"), F.count(F.lit(1)).alias("plays"))
+    return last.where("level = 'free'").select("user_id", "plays")
 
 
-# ---------------------------------------------------------------- upgrade propensity
+def upgrade_features(events: DataFrame, until: int, days: int) -> DataFrame:
+    """FEATURES of every listener from the events of the ``days`` up to ``until``."""
+    seen = events.where(F.col("ts") <= until)
+    recent = F.col("ts") > until - days * DAY
+    counts = [F.log1p(F.count_if(recent & (F.col("page") == p)).cast("double")).alias(f) for p, f in zip(ACTIVITY_PAGES, FEATURES)]
+    return seen.groupBy("user_id").agg(
+        *counts,
+        F.log1p(F.countDistinct(F.when(recent, F.col("sessionId"))).cast("double")).alias("sessions"),
+        F.countDistinct(F.when(recent, F.floor(F.col("ts") / DAY))).cast("double").alias("active_days"),
+        F.log1p(F.count_if((F.col("page") == PLAY_PAGE) & (F.col("level") == "paid")).cast("double")).alias("paid_plays"),
+        F.least((F.lit(until) - F.min("ts")) / DAY, F.lit(float(days))).alias("days_known"),
+        ((F.lit(until) - F.max("ts")) / DAY).alias("days_silent"),
+    )
 
 
-def listener_events(log_lines: DataFrame) -> DataFrame:
-    """Events of logged-in listeners with a numeric user_id and an event instant."""
-    ev = star.events(log_lines).where(F.col("userId").isNotNull() & (F.col("userId") != ""))
-    return ev.select(
-        strict_int("userId", "user_id").alias("user_id"),
-        "page",
-        "level",
-        "sessionId",
-        epoch_ms_to_timestamp("ts").alias("at"),
-    )
+def upgrade_examples(events: DataFrame, at: int, days: int) -> DataFrame:
+    """Free listeners at the instant ``at``, their features, and whether they play as paid within ``days`` after it.
+
+    Everyone is watched for the same time before and after, whether they upgrade or not.
+    """
+    paid = events.where((F.col("page") == PLAY_PAGE) & (F.col("level") == "paid") & (F.col("ts") > at) & (F.col("ts") <= at + days * DAY))
+    upgraded = paid.select("user_id").distinct().withColumn("label", F.lit(1.0))
+    rows = free_listeners(events, at).join(upgrade_features(events, at, days), "user_id").join(upgraded, "user_id", "left")
+    return rows.fillna(0.0, ["label"])
 
 
-def conversion_features(events: DataFrame) -> DataFrame:
-    """Per listener who was ever free: activity features before converting, and the label.
+def upgrade_scores(events: DataFrame, until: int) -> DataFrame:
+    """Free listeners at ``until`` with plays, FEATURES and propensity, learned from events up to then.
 
-    A listener converts at their first Submit Upgrade event after a free
-    event.  Features count only what happened before that (all events for
-    listeners who never converted), so the model learns from behaviour that
-    precedes the upgrade, not from the upgrade itself.
+    The model learns from four earlier instants, a sixth of the log apart, who
+    upgraded in the third of the log after each of them.  Without any upgrades to
+    learn from, all listeners score 0.
     """
-    first_free = events.where(F.col("level") == "free").groupBy("user_id").agg(F.min("at").alias("first_free"))
-    converted = (
-        events.join(first_free, "user_id")
-        .where((F.col("page") == CONVERSION_PAGE) & (F.col("at") >= F.col("first_free")))
-        .groupBy("user_id")
-        .agg(F.min("at").alias("converted_at"))
-    )
-    labelled = first_free.join(converted, "user_id", "left")
-    before = events.join(labelled, "user_id").where(
-        F.col("converted_at").isNull() | (F.col("at") < F.col("converted_at"))
-    )
-    counts = [F.count_if(F.col("page") == p).cast("double").alias(_feature_name(p)) for p in ACTIVITY_PAGES]
-    features = before.groupBy("user_id").agg(
-        *counts,
-        F.countDistinct("sessionId").cast("double").alias("sessions"),
-        F.countDistinct(F.to_date("at")).cast("double").alias("active_days"),
-        (F.timestamp_diff("SECOND", F.min("at"), F.max("at")) / F.lit(86400.0)).alias("span_days"),
-        F.max(F.col("converted_at").isNotNull().cast("double")).alias("label"),
-        F.max_by("level", "at").alias("latest_level"),
-    )
-    return features
+    events = events.where(F.col("ts") <= until)
+    first = events.agg(F.min("ts")).collect()[0][0] or until
+    days = max(1, (until - first) // DAY // 3)
+    examples = None
+    for k in range(4):
+        part = upgrade_examples(events, until - days * DAY - k * days * DAY // 4, days)
+        examples = part if examples is None else examples.unionByName(part)
+    examples = examples.persist(StorageLevel.MEMORY_AND_DISK)
+    now = free_listeners(events, until).join(upgrade_features(events, until, days), "user_id")
+    if not examples.where("label = 1").limit(1).count():
+        return now.withColumn("propensity", F.lit(0.0))
+    stages = [
+        VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
+        StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.1, maxIter=50),
+    ]
+    scored = Pipeline(stages=stages).fit(examples).transform(now)
+    examples.unpersist()
+    return scored.select("user_id", "plays", *FEATURES, vector_to_array("probability")[1].alias("propensity"))
 
 
-def upgrade_model(reg_param: float = 0.01) -> Pipeline:
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw_features")
-    scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
-    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=100)
-    return Pipeline(stages=[assembler, scaler, model])
+def upgrade_propensity(spark: SparkSession, root: str) -> DataFrame:
+    """Listeners who are free at the end of the log, with their modelled probability of upgrading to paid."""
+    events = listener_events(RawTables(spark, root).log_lines()).persist(StorageLevel.MEMORY_AND_DISK)
+    return upgrade_scores(events, events.agg(F.max("ts")).collect()[0][0] or 0)
 
 
-def held_out_auc(features: DataFrame, test_share: float = 0.3, seed: int = 7) -> float:
-    """Area under ROC on listeners held out from training (split by listener)."""
-    tagged = features.withColumn("_test", F.abs(F.xxhash64("user_id", F.lit(seed))) % 1000 < test_share * 1000)
-    model = upgrade_model().fit(tagged.where(~F.col("_test")))
-    scored = model.transform(tagged.where("_test"))
-    return BinaryClassificationEvaluator(labelCol="label").evaluate(scored)
+def ranking_auc(scored: DataFrame, score: str, label: str) -> F.Column | float | None:
+    """Share of (positive, negative) pairs in which the positive scores higher, equal scores counting half.
 
+    Taken from the ranks of the positives, so no pairs are formed.  None without pairs.
+    """
+    tied = scored.groupBy(F.col(score).alias("score")).agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label).cast("long")).alias("positive"))
+    ranked = running_count(tied.withColumn("all", F.lit(0)), ["all"], ["score"], "n", "upto")
+    middle = F.col("upto") - (F.col("n") - 1) / 2
+    sums = ranked.agg(F.sum(F.col("positive") * middle).alias("ranks"), F.sum("positive").alias("positive"), F.sum("n").alias("n")).collect()[0]
+    positive, n = sums["positive"] or 0, sums["n"] or 0
+    pairs = positive * (n - positive)
+    return (sums["ranks"] - positive * (positive + 1) / 2) / pairs if pairs else None
 
-def score_free_listeners(features: DataFrame) -> DataFrame:
-    """Fit on every ever-free listener; score those still free and not yet converted."""
-    model = upgrade_model().fit(features)
-    candidates = features.where((F.col("label") == 0) & (F.col("latest_level") == "free"))
-    scored = model.transform(candidates)
-    return scored.select(
-        "user_id",
-        *FEATURES,
-        vector_to_array("probability")[1].alias("propensity"),
-    )
 
+BACKTEST = "cutoff timestamp_ntz, listeners long, upgraders long, auc double, activity_auc double"
 
-def upgrade_propensity(spark: SparkSession, root: str) -> DataFrame:
-    """Free listeners with their modelled probability of upgrading to paid."""
-    events = listener_events(RawTables(spark, root).log_lines())
-    return score_free_listeners(conversion_features(events))
+
+def backtest_upgrades(events: DataFrame) -> DataFrame:
+    """How well scores from the first half of the plays rank the free listeners by who plays as paid in the second.
+
+    One row: cutoff, the listeners ranked, those who upgraded, and the AUC of the
+    model and of the mere number of plays.
+    """
+    spark = events.sparkSession
+    events = events.persist(StorageLevel.MEMORY_AND_DISK)
+    plays = events.where((F.col("page") == PLAY_PAGE) & F.col("level").isNotNull())
+    cutoff = smallest_reaching(plays, "ts", 50, BINS)
+    if cutoff is None:
+        return spark.createDataFrame([(None, 0, 0, None, None)], BACKTEST)
+    paid = plays.where((F.col("level") == "paid") & (F.col("ts") > cutoff)).select("user_id").distinct().withColumn("upgraded", F.lit(True))
+    scored = upgrade_scores(events, cutoff).select("user_id", "plays", "propensity").join(paid, "user_id", "left")
+    scored = scored.fillna(False, ["upgraded"]).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = scored.agg(F.count(F.lit(1)).alias("listeners"), F.count_if("upgraded").alias("upgraders")).collect()[0]
+    auc, activity = (ranking_auc(scored, by, "upgraded") for by in ("propensity", "plays"))
+    row = spark.createDataFrame([(cutoff, counts["listeners"], counts["upgraders"], auc, activity)], BACKTEST.replace("timestamp_ntz", "long"))
+    scored.unpersist()
+    events.unpersist()
+    return row.withColumn("cutoff", epoch_ms_to_timestamp("cutoff"))
+
+
+def upgrade_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """The upgrade scores tested on later plays, beside a ranking by number of plays."""
+    return backtest_upgrades(listener_events(RawTables(spark, root).log_lines()))
 
 
 # ---------------------------------------------------------------- recommendations
 
+BESIDE = 50  # songs remembered as heard beside a song
 
-def implicit_ratings(fact: DataFrame) -> DataFrame:
-    """Play counts per (user_id, song_id) of matched fact rows."""
-    return (
-        fact.where(F.col("user_id").isNotNull() & F.col("song_id").isNotNull())
-        .groupBy("user_id", "song_id")
-        .agg(F.count(F.lit(1)).cast("float").alias("plays"))
-    )
+
+def popular_songs(plays: DataFrame) -> DataFrame:
+    """song_id, its share of all plays, and its place by plays (ties by song_id), from 1."""
+    counts = plays.groupBy("song_id").agg(F.count(F.lit(1)).alias("n")).withColumn("fewer", -F.col("n"))
+    placed = assign_identity(counts, ["fewer", "song_id"], name="place")
+    total = counts.agg(F.sum("n")).collect()[0][0] or 1
+    return placed.select("song_id", (F.col("n") / total).alias("share"), "place")
+
+
+def heard_songs(plays: DataFrame) -> DataFrame:
+    return plays.select("user_id", "song_id").distinct()
+
+
+def songs_beside(plays: DataFrame, most: int = BESIDE) -> DataFrame:
+    """For each song the ``most`` songs that listeners most often play right before or after it, with their share."""
+    points = plays.select("user_id", "at", "song_id").distinct()
+    steps = with_previous(points, ["user_id"], ["at", "song_id"], ["song_id"]).where("prev_song_id != song_id")
+    pair = lambda one, other: F.struct(F.col(one).alias("song_id"), F.col(other).alias("beside"))
+    pairs = steps.select(F.inline(F.array(pair("song_id", "prev_song_id"), pair("prev_song_id", "song_id"))))
+    counts = pairs.groupBy("song_id", "beside").agg(F.count(F.lit(1)).alias("n"))
+    totals = counts.groupBy("song_id").agg(F.sum("n").alias("total"))
+    place = F.row_number().over(Window.partitionBy("song_id").orderBy(F.desc("n"), "beside"))
+    return counts.withColumn("place", place).where(F.col("place") <= most).join(totals, "song_id").select("song_id", "beside", (F.col("n") / F.col("total")).alias("share"))
 
 
-def recommend_songs(ratings: DataFrame, k: int = 10, rank: int = 16, max_iter: int = 10, seed: int = 42) -> DataFrame:
-    """Top ``k`` songs per listener from implicit-feedback ALS: (user_id, rank, song_id, score, played).
+def affinities(plays: DataFrame) -> DataFrame:
+    """How likely each listener's own songs lead to a song beside them: user_id, song_id, affinity."""
+    heard = heard_songs(plays)
+    songs = heard.groupBy("user_id").agg(F.count(F.lit(1)).alias("songs"))
+    led = heard.join(songs_beside(plays), "song_id").groupBy("user_id", F.col("beside").alias("song_id")).agg(F.sum("share").alias("led"))
+    return led.join(songs, "user_id").select("user_id", "song_id", (F.col("led") / F.col("songs")).alias("affinity"))
 
-    Songs get dense integer ids from a distributed numbering (ALS needs
-    integer item ids), never from a driver-side index.  ``played`` tells
-    whether the listener already played the song.
+
+def affinity_weight(plays: DataFrame, rounds: int = 12) -> float:
+    """The share of new songs that listeners come to through their own songs rather than by popularity.
+
+    Estimated from the last fifth of the plays, by expectation maximisation on a
+    mixture of both learned from the plays before.
     """
-    items = assign_identity(ratings.select("song_id").distinct(), ["song_id"], name="item", start=0)
-    items = items.withColumn("item", F.col("item").cast("int"))
-    data = ratings.join(items, "song_id")
-    als = ALS(
-        userCol="user_id",
-        itemCol="item",
-        ratingCol="plays",
-        implicitPrefs=True,
-        rank=rank,
-        maxIter=max_iter,
-        regParam=0.1,
-        alpha=10.0,
-        seed=seed,
-        coldStartStrategy="drop",
-        checkpointInterval=5,
-    )
-    model = als.fit(data)
-    recs = model.recommendForAllUsers(k).select(
-        "user_id", F.posexplode("recommendations").alias("pos", "rec")
-    )
-    recs = recs.select(
-        "user_id",
-        (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("rec.item").alias("item"),
-        F.col("rec.rating").cast("double").alias("score"),
-    )
-    named = recs.join(items, "item").drop("item")
-    played = ratings.select("user_id", "song_id", F.lit(True).alias("played"))
-    return named.join(played, ["user_id", "song_id"], "left").select(
-        "user_id", "rank", "song_id", "score", F.coalesce("played", F.lit(False)).alias("played")
-    )
+    cutoff = smallest_reaching(plays, "at", 80, BINS)
+    if cutoff is None:
+        return 0.0
+    before, after = plays.where(F.col("at") <= cutoff), plays.where(F.col("at") > cutoff)
+    new = heard_songs(after).join(heard_songs(before), ["user_id", "song_id"], "left_anti")
+    new = new.join(heard_songs(before).select("user_id").distinct(), "user_id", "left_semi")
+    likely = new.join(popular_songs(before), "song_id").join(affinities(before), ["user_id", "song_id"], "left")
+    likely = likely.select("share", F.coalesce("affinity", F.lit(0.0)).alias("affinity")).persist(StorageLevel.MEMORY_AND_DISK)
+    weight = 0.5
+    for _ in range(rounds):
+        own = weight * F.col("affinity")
+        weight = likely.agg(F.avg(own / (own + (1 - weight) * F.col("share")))).collect()[0][0] or 0.0
+    likely.unpersist()
+    return weight
+
+
+def unheard(plays: DataFrame, popular: DataFrame, k: int) -> DataFrame:
+    """The ``k`` most played songs that each listener has not heard: user_id, song_id, share, place."""
+    heard = heard_songs(plays)
+    # Of k more songs than the listener has heard, at least k are new.
+    reach = heard.groupBy("user_id").agg((F.count(F.lit(1)) + k).alias("reach"))
+    offered = reach.select("user_id", F.explode(F.sequence(F.lit(1).cast("long"), "reach")).alias("place")).join(popular, "place")
+    new = offered.join(heard, ["user_id", "song_id"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy("place"))
+    return new.withColumn("rank", rank).where(F.col("rank") <= k).drop("rank")
+
+
+def recommend_songs(plays: DataFrame, k: int = 10, popular: DataFrame | None = None) -> DataFrame:
+    """The ``k`` songs each listener will most likely come to next, of those not heard yet: user_id, rank, song_id, score.
+
+    ``plays`` has user_id, song_id and at (milliseconds since 1970), without
+    nulls.  A song's score is a mixture of its share of all plays and of how often
+    it is heard beside the listener's own songs.  Only such songs and the most
+    popular ones are scored, not every song for every listener.
+    """
+    popular = popular_songs(plays) if popular is None else popular
+    weight = affinity_weight(plays)
+    close = affinities(plays).join(heard_songs(plays), ["user_id", "song_id"], "left_anti")
+    offered = close.unionByName(unheard(plays, popular, k).select("user_id", "song_id", F.lit(0.0).alias("affinity")))
+    offered = offered.groupBy("user_id", "song_id").agg(F.max("affinity").alias("affinity")).join(popular, "song_id")
+    scored = offered.withColumn("score", weight * F.col("affinity") + (1 - weight) * F.col("share"))
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "place"))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= k).select("user_id", "rank", "song_id", "score")
+
+
+def song_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows with a listener, a matched song and an instant."""
+    raw = RawTables(spark, root)
+    fact = star.StarSchema(raw.song_lines(), raw.log_lines()).songplays_without_id.dropna(subset=["start_time", "user_id", "song_id"])
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return fact.select("user_id", "song_id", F.timestamp_diff("MILLISECOND", epoch, F.col("start_time")).alias("at"))
 
 
 def song_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    """Ten catalogue songs per listener, ranked by an implicit-feedback ALS model."""
-    raw = RawTables(spark, root)
-    fact = star.StarSchema(raw.song_lines(), raw.log_lines()).songplays_without_id
-    return recommend_songs(implicit_ratings(fact), k)
+    """Ten catalogue songs for each listener, of those they have not played."""
+    return recommend_songs(song_plays(spark, root).persist(StorageLevel.MEMORY_AND_DISK), k)
+
+
+HIT_RATE = "cutoff long, listeners long, hits long, hit_rate double, popular_hits long, popular_hit_rate double"
+
+
+def hit_rate(plays: DataFrame, k: int = 10) -> DataFrame:
+    """How many listeners later play a song recommended from the first four fifths of the plays.
+
+    Tested are listeners with plays in both parts and a later song that is new to
+    them.  One row: cutoff, listeners, hits, hit_rate, and the hits and hit rate of
+    the most played songs that each listener had not heard.
+    """
+    spark = plays.sparkSession
+    plays = plays.persist(StorageLevel.MEMORY_AND_DISK)
+    cutoff = smallest_reaching(plays, "at", 80, BINS)
+    before, after = plays.where(F.col("at") <= (cutoff or 0)), plays.where(F.col("at") > (cutoff or 0))
+    new = heard_songs(after).join(heard_songs(before), ["user_id", "song_id"], "left_anti")
+    new = new.join(heard_songs(before).select("user_id").distinct(), "user_id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+    listeners = new.select("user_id").distinct().count()
+    popular = popular_songs(before).persist(StorageLevel.MEMORY_AND_DISK)
+    found = [
+        offered.join(new, ["user_id", "song_id"], "left_semi").select("user_id").distinct().count() if listeners else 0
+        for offered in (recommend_songs(before, k, popular), unheard(before, popular, k))
+    ]
+    rates = [n / listeners if listeners else None for n in found]
+    for df in (plays, new, popular):
+        df.unpersist()
+    row = spark.createDataFrame([(cutoff, listeners, found[0], rates[0], found[1], rates[1])], HIT_RATE)
+    return row.withColumn("cutoff", epoch_ms_to_timestamp("cutoff"))
+
+
+def recommendation_hit_rate(spark: SparkSession, root: str) -> DataFrame:
+    """The song recommendations tested on later plays, beside the most played songs."""
+    return hit_rate(song_plays(spark, root))

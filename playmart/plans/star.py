@@ -15,7 +15,7 @@ Load order is (file_path, line_no) everywhere; "first" means smallest in it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.conform import strict_int
@@ -136,20 +136,27 @@ def plays(events_df: DataFrame) -> DataFrame:
     )
 
 
-def distinct_plays(log_lines: DataFrame, columns: list[str], ordered: bool = False) -> DataFrame:
-    """``columns`` of the plays, lines of one text once; ``ordered`` adds where the first of them stands.
+def distinct_events(log_lines: DataFrame, columns: list[str], where: Column | None = None, ordered: bool = False) -> DataFrame:
+    """``columns`` of the events that meet ``where``, lines of one text once; ``ordered`` adds where the first of them stands.
 
-    Lines are told apart by a digest, so only the columns asked for are shuffled.
+    Events have start_time and user_id besides their fields.  Lines are told apart
+    by a digest, so only the columns asked for are shuffled.
     """
     hashed = log_lines.withColumn("digest", F.unhex(F.sha2("line", 256)))
-    picked = parse_logs(hashed, keep=["digest"]).where(F.col("page") == PLAY_PAGE)
-    rows = picked.withColumns({"start_time": epoch_ms_to_timestamp("ts"), "user_id": strict_int("userId", "user_id")})
+    rows = parse_logs(hashed, keep=["digest"])
+    rows = rows if where is None else rows.where(where)
+    rows = rows.withColumns({"start_time": epoch_ms_to_timestamp("ts"), "user_id": strict_int("userId", "user_id")})
     if not ordered:
         return rows.select("digest", *columns).distinct().drop("digest")
     first = rows.groupBy("digest", *columns).agg(F.min(F.struct(*LOAD_ORDER)).alias("first"))
     return first.select(*columns, *[F.col("first").getField(c).alias(c) for c in LOAD_ORDER])
 
 
+def distinct_plays(log_lines: DataFrame, columns: list[str], ordered: bool = False) -> DataFrame:
+    """``distinct_events`` of the plays."""
+    return distinct_events(log_lines, columns, F.col("page") == PLAY_PAGE, ordered)
+
+
 def users_table(plays_df: DataFrame) -> DataFrame:
     """The users dimension: each listener's first play in load order."""
     users = plays_df.select(

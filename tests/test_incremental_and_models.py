@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import random
 import tempfile
 import uuid
+from collections import Counter, defaultdict
+from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from playmart.plans import incremental, models, star
@@ -76,43 +80,49 @@ def test_files_that_arrive_later_are_loaded(spark):
     assert "GreaterThanOrEqual(file_path,log_data" in log_scan and "LessThanOrEqual(file_path,log_data" in log_scan
 
 
+DAY = 86_400_000
+
+
 def _made_up_events(spark):
-    # Made-up listeners for the test: converters are active, thumb songs up and
-    # see many adverts before upgrading; the others barely listen.
+    # Made-up listeners for the test: a third upgrades, at any time within 60 days, after
+    # two busy weeks of plays, thumbs and adverts; the others barely listen.
     rows = []
-    base = 1541030400000
-    for user in range(1, 121):
-        converts = user % 3 == 0
-        n_plays = 60 if converts else 8
-        session = user * 10
-        for i in range(n_plays):
-            rows.append((user, "NextSong", "free", session + i // 20, base + user * 1000 + i * 60_000))
-        for i in range(12 if converts else 1):
-            rows.append((user, "Thumbs Up", "free", session, base + user * 1000 + i * 61_000))
-            rows.append((user, "Roll Advert", "free", session, base + user * 1000 + i * 62_000))
+    event = lambda user, page, level, ts: rows.append((user, page, level, user, ts, "log_data/made-up.json", len(rows)))
+    for user in range(1, 241):
+        converts, day = user % 3 == 0, (user * 7) % 60
+        for k in range(40 if converts else 8):
+            at = day * DAY + k * DAY // 3 if converts else k * 8 * DAY
+            event(user, "NextSong", "free", at + user)
+            if converts:
+                event(user, ("Thumbs Up", "Roll Advert")[k % 2], "free", at + user + 1)
         if converts:
-            rows.append((user, "Submit Upgrade", "free", session, base + user * 1000 + 90 * 60_000))
-            rows.append((user, "NextSong", "paid", session, base + user * 1000 + 91 * 60_000))
-    df = spark.createDataFrame(rows, "user_id int, page string, level string, sessionId int, ts long")
-    return df.select(
-        "user_id", "page", "level", "sessionId", F.timestamp_millis("ts").cast("timestamp_ntz").alias("at")
-    )
+            event(user, "NextSong", "paid", (day + 14) * DAY + user)
+    return spark.createDataFrame(rows, "user_id int, page string, level string, sessionId int, ts long, file_path string, line_no int")
 
 
-def test_upgrade_model_ranks_held_out_converters_first(spark):
-    features = models.conversion_features(_made_up_events(spark))
-    labels = {r.user_id: r.label for r in features.collect()}
-    assert sum(labels.values()) == 40 and len(labels) == 120
-    assert models.held_out_auc(features) > 0.9
+def test_upgrade_scores_rank_later_upgraders_first(spark):
+    events = _made_up_events(spark)
+    row = models.backtest_upgrades(events).first()
+    assert row.listeners > 160 and row.upgraders >= 10
+    assert row.auc > 0.85
+    assert models.backtest_upgrades(events.limit(0)).first()[1:] == (0, 0, None, None)
 
 
-def test_upgrade_scores_only_free_non_converters(spark):
-    features = models.conversion_features(_made_up_events(spark))
-    scored = models.score_free_listeners(features).collect()
-    assert {r.user_id for r in scored} == {u for u in range(1, 121) if u % 3 != 0}
+def test_upgrade_scores_only_free_listeners(spark):
+    scored = models.upgrade_scores(_made_up_events(spark), 80 * DAY).collect()
+    assert {r.user_id for r in scored} == {u for u in range(1, 241) if u % 3 != 0}
     assert all(0.0 <= r.propensity <= 1.0 for r in scored)
 
 
+def test_auc_equals_comparing_all_pairs(spark):
+    pick = random.Random(3)
+    rows = [(pick.randrange(9), pick.random() < 0.3) for _ in range(200)]
+    up, down = ([s for s, y in rows if y == label] for label in (True, False))
+    expected = sum((a > b) + (a == b) / 2 for a in up for b in down) / (len(up) * len(down))
+    assert models.ranking_auc(spark.createDataFrame(rows, "score int, label boolean"), "score", "label") == pytest.approx(expected)
+    assert models.ranking_auc(spark.createDataFrame(rows, "score int, label boolean").where("label"), "score", "label") is None
+
+
 def test_recommendations_recover_held_out_plays(spark):
     # Made-up plays: two groups of listeners, each with its own 20 songs; every
     # listener plays four songs of their group and the fourth is held out.
@@ -120,12 +130,29 @@ def test_recommendations_recover_held_out_plays(spark):
     for user in range(60):
         group = user % 2
         songs = [f"SO{group}{(7 * user + 5 * j) % 20:02d}" for j in range(4)]
-        train.extend((user, song, 2.0) for song in songs[:3])
+        train.extend((user, song, j * DAY + user) for j, song in enumerate(songs[:3]))
         held_out[user] = songs[3]
-    ratings = spark.createDataFrame(train, "user_id int, song_id string, plays float")
-    recs = models.recommend_songs(ratings, k=10).collect()
+    recs = models.recommend_songs(spark.createDataFrame(train, "user_id int, song_id string, at long"), k=10).collect()
     assert {r.user_id for r in recs} == set(range(60))
     assert all(1 <= r.rank <= 10 for r in recs)
+    assert not {(r.user_id, r.song_id) for r in recs} & {(u, s) for u, s, _ in train}
     hits = sum(1 for r in recs if r.song_id == held_out[r.user_id])
     # Ten picks out of 40 songs by chance would hit about a quarter of the held-out songs.
     assert hits / len(held_out) > 0.5
+
+
+def test_hits_of_the_most_played_songs(spark):
+    plays = [(r.at, r.user_id, r.song_id) for r in models.song_plays(spark, data_dir("sf0.01")).collect()]
+    instants = sorted(p[0] for p in plays)
+    cutoff = instants[-(-len(plays) * 80 // 100) - 1]
+    heard, later = defaultdict(set), defaultdict(set)
+    for at, user, song in plays:
+        (heard if at <= cutoff else later)[user].add(song)
+    count = Counter(song for at, _, song in plays if at <= cutoff)
+    order = sorted(count, key=lambda s: (-count[s], s))
+    tested = [u for u in later if u in heard and later[u] - heard[u]]
+    hits = sum(bool(later[u] & set([s for s in order if s not in heard[u]][:10])) for u in tested)
+    row = models.recommendation_hit_rate(spark, data_dir("sf0.01")).first()
+    assert (row.listeners, row.popular_hits, row.popular_hit_rate) == (len(tested), hits, hits / len(tested))
+    assert row.cutoff == datetime(1970, 1, 1) + timedelta(milliseconds=cutoff)
+    assert 0 < row.hits <= row.listeners and row.hit_rate == row.hits / row.listeners
