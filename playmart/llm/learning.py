@@ -78,6 +78,15 @@ def log_loss(labels: np.ndarray, scores: np.ndarray) -> float:
     return float(-np.log(np.clip(np.where(labels == 1, scores, 1 - scores), 1e-9, 1)).mean()) if len(labels) else 0.0
 
 
+def sums(group: np.ndarray, size: int, table: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Sums of ``table[at]`` by ``group``, taken a slice at a time to keep memory small."""
+    total = np.zeros(size)
+    for start in range(0, len(group), 1 << 19):
+        part = slice(start, start + (1 << 19))
+        total += np.bincount(group[part], weights=table[at[part]], minlength=size)
+    return total
+
+
 class Bags:
     """Passages of texts: ``per`` passages of each text, at least one, in order."""
 

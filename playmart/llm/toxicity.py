@@ -16,12 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm.learning import Adam, Bags, fold, labelled_sample, log_loss, sigmoid, with_score
+from playmart.llm.learning import Adam, Bags, fold, labelled_sample, log_loss, sigmoid, sums, with_score
 from playmart.llm.shingles import MIX, coded_words, mix
 
 TOXIC = 0.3  # texts of this score or more are predicted toxic
 BUCKETS = 1 << 17
 SPAN = 2  # words averaged together
+SLICE = 20_000  # words taken apart at once
 LENGTHS = (3, 4, 5)  # characters in an n-gram, with the marks before and after a word
 
 
@@ -31,6 +32,13 @@ def subwords(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     Case and any characters but letters and digits at the ends are ignored.
     A word without letters and digits has none.
     """
+    slices = [_subwords(words[at : at + SLICE]) for at in range(0, len(words), SLICE)]
+    owners = [owner + at for (owner, _), at in zip(slices, range(0, len(words), SLICE))]
+    none = np.empty(0, np.int32)
+    return np.concatenate([none, *owners]), np.concatenate([none, *(bucket for _, bucket in slices)])
+
+
+def _subwords(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     marked = []
     for word in words.tolist():
         word = word.lower()
@@ -42,7 +50,7 @@ def subwords(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         marked.append(f"<{word[start:end]}>" if end > start else "")
     sizes = np.fromiter(map(len, marked), np.int64, len(marked))
     characters = np.frombuffer("".join(marked).encode("utf-32-le"), "<u4").astype(np.uint64)
-    owner = np.repeat(np.arange(len(marked)), sizes)
+    owner = np.repeat(np.arange(len(marked), dtype=np.int32), sizes)
     left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(characters))
     owners, buckets = [], []
     for length in LENGTHS:
@@ -51,7 +59,7 @@ def subwords(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         for k in range(length):
             hashed = (hashed ^ characters[at + k]) * MIX
         owners.append(owner[at])
-        buckets.append((mix(hashed) % np.uint64(BUCKETS)).astype(np.int64))
+        buckets.append((mix(hashed) % np.uint64(BUCKETS)).astype(np.int32))
     owners, buckets = np.concatenate(owners), np.concatenate(buckets)
     order = np.argsort(owners, kind="stable")
     return owners[order], buckets[order]
@@ -64,23 +72,24 @@ class _Text:
         owner, codes, self.distinct = coded_words(texts)
         self.of_word, self.bucket = subwords(self.distinct)
         real = np.bincount(self.of_word, minlength=len(self.distinct)) > 0
-        owner, self.codes = owner[real[codes]], codes[real[codes]]
+        owner, self.codes = owner[real[codes]].astype(np.int32), codes[real[codes]].astype(np.int32)
         words = np.bincount(owner, minlength=len(texts))
         spans = np.maximum(-(-words // SPAN), 1)
         self.owner, self.bags = owner, Bags(spans)
         place = np.arange(len(owner)) - (np.cumsum(words) - words)[owner]
-        self.span = self.bags.first[owner] + place // SPAN if len(owner) else owner
+        self.span = (self.bags.first[owner] + place // SPAN).astype(np.int32) if len(owner) else owner
         self.spans = len(self.bags.text)
+        self.count_parts()
 
-    def average_words(self, buckets: np.ndarray) -> np.ndarray:
-        """Mean over the n-grams of each distinct word."""
-        total = np.bincount(self.of_word, weights=buckets, minlength=len(self.distinct))
-        return total / np.maximum(np.bincount(self.of_word, minlength=len(self.distinct)), 1)
+    def count_parts(self) -> None:
+        """Count the n-grams of each distinct word and the words of each span."""
+        self.per_word = np.maximum(np.bincount(self.of_word, minlength=len(self.distinct)), 1)
+        self.per_span = np.maximum(np.bincount(self.span, minlength=self.spans), 1)
 
-    def average_spans(self, words: np.ndarray) -> np.ndarray:
-        """Mean over the words of each span."""
-        total = np.bincount(self.span, weights=words[self.codes], minlength=self.spans)
-        return total / np.maximum(np.bincount(self.span, minlength=self.spans), 1)
+    def average_spans(self, values: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Mean over the words of each span of the mean over their n-grams; an n-gram has ``values[place]``."""
+        words = sums(self.of_word, len(self.distinct), values, place) / self.per_word
+        return sums(self.span, self.spans, words, self.codes) / self.per_span
 
 
 @dataclass
@@ -95,7 +104,7 @@ class ToxicityModel:
         if not len(texts):
             return np.empty(0)
         text = _Text(texts)
-        margin = text.average_spans(text.average_words(self.buckets[text.bucket]))
+        margin = text.average_spans(self.buckets, text.bucket)
         return sigmoid(text.bags.total(text.bags.attention(margin) * margin) + self.bias)
 
 
@@ -110,12 +119,17 @@ def train_toxicity(texts: pa.Array, labels: np.ndarray, dimensions: int = 4, rou
         share = float(np.clip(labels.mean(), 0.001, 0.999)) if len(labels) else 0.5
         return ToxicityModel(np.zeros(BUCKETS), float(np.log(share / (1 - share))))
     text = _Text(texts)
-    pairs = np.unique(text.owner * len(text.distinct) + text.codes)
+    pa.default_memory_pool().release_unused()
+    pairs = np.unique(text.owner * np.int64(len(text.distinct)) + text.codes)
     documents = np.bincount(pairs % len(text.distinct), minlength=len(text.distinct))
-    spread = np.bincount(text.bucket, weights=documents[text.of_word], minlength=BUCKETS)
+    spread = sums(text.bucket, BUCKETS, documents, text.of_word)
     common = spread[text.bucket] >= min(5, max(2, round(0.007 * len(texts))))
     text.of_word, text.bucket = text.of_word[common], text.bucket[common]
-    used, place = np.unique(text.bucket, return_inverse=True)
+    text.count_parts()
+    used = np.flatnonzero(np.bincount(text.bucket, minlength=BUCKETS))
+    place = np.zeros(BUCKETS, np.int32)
+    place[used] = np.arange(len(used))
+    place = place[text.bucket]
 
     random = np.random.default_rng(seed)
     weights = {
@@ -124,12 +138,10 @@ def train_toxicity(texts: pa.Array, labels: np.ndarray, dimensions: int = 4, rou
         "bias": np.zeros(2),
     }
     adam = Adam(weights, 0.3)
-    per_word = 1 / np.maximum(np.bincount(text.of_word, minlength=len(text.distinct)), 1)
-    per_span = 1 / np.maximum(np.bincount(text.span, minlength=text.spans), 1)
     check = random.random(len(texts)) < 0.2
     best, since, model = np.inf, 0, (np.zeros(len(used)), 0.0)
     for turn in range(rounds):
-        hidden = np.stack([text.average_spans(text.average_words(e[place])) for e in weights["embedding"]])
+        hidden = np.stack([text.average_spans(e, place) for e in weights["embedding"]])
         direction = weights["softmax"][1] - weights["softmax"][0]
         margin = direction @ hidden
         attention = text.bags.attention(margin)
@@ -144,8 +156,8 @@ def train_toxicity(texts: pa.Array, labels: np.ndarray, dimensions: int = 4, rou
         back = error[text.bags.text] * attention
         gradient = np.empty_like(weights["embedding"])
         for k in range(dimensions):
-            to_word = np.bincount(text.codes, weights=(direction[k] * back * per_span)[text.span], minlength=len(per_word))
-            gradient[k] = np.bincount(place, weights=(to_word * per_word)[text.of_word], minlength=len(used))
+            to_word = sums(text.codes, len(text.distinct), direction[k] * back / text.per_span, text.span)
+            gradient[k] = sums(place, len(used), to_word / text.per_word, text.of_word)
         gradient += 0.2 * weights["embedding"] / max(1, len(used))
         turned = hidden @ back
         adam.step({"embedding": gradient, "softmax": np.stack([-turned, turned]), "bias": np.array([-1.0, 1.0]) * error.sum()})
