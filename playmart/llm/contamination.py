@@ -93,26 +93,30 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, width: int = 1
     n_items and items_sha256 (number and digest of the items with occurring
     windows: their ids as text, sorted and comma-joined) and contaminated.
     Null texts have no words.  Items without an id match like others but are
-    not listed; rows without a doc_id are never matched.
+    not listed; rows without a doc_id are never matched.  Rows of one doc_id with
+    different texts are matched each by its own text.
     """
-    places = saved(window_places(docs.where("doc_id IS NOT NULL"), benchmark, width), "window-places")
+    # Rows go by a hash of id and text, so that a repeated id does not share its passages.
+    row = F.xxhash64("doc_id", "text")
+    named = docs.where("doc_id IS NOT NULL").select(row.alias("doc_id"), "text")
+    places = saved(window_places(named, benchmark, width).withColumnRenamed("doc_id", "row"), "window-places")
     hit = (
-        places.select("doc_id", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("word"))
+        places.select("row", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("word"))
         .distinct()
-        .groupBy("doc_id")
+        .groupBy("row")
         .agg(F.count(F.lit(1)).alias("n_hit"))
     )
     items = (
-        places.select("doc_id", "item_id")
+        places.select("row", "item_id")
         .distinct()
-        .groupBy("doc_id")
+        .groupBy("row")
         .agg(F.array_sort(F.collect_set("item_id")).alias("items"))
     )
-    counted = docs.select("doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words"))
+    counted = docs.select("doc_id", F.when(F.col("doc_id").isNotNull(), row).alias("row"), F.size(words(F.col("text"))).cast("long").alias("n_words"))
     listed = F.coalesce("items", F.array().cast("array<string>"))
     return (
-        counted.join(hit, "doc_id", "left")
-        .join(items, "doc_id", "left")
+        counted.join(hit, "row", "left")
+        .join(items, "row", "left")
         .select(
             "doc_id",
             "n_words",

@@ -24,6 +24,9 @@ WORD_THEN_MARK = r"([0-9A-Za-zÀ-ÖØ-öø-ÿ])([!-&(-/:-@\[-`{-~])"
 ENCODE_WHOLE = r" (\s|\x85|\xA0|\p{Z}|$)|\x00"
 
 
+ENCODED_BYTES = 1_000_000  # of text encoded at once; ids and their places take many times as much
+
+
 class Encoder:
     """Encodes batches of texts; remembers up to ``memory`` distinct pieces between batches.
 
@@ -118,7 +121,7 @@ def id_lists(offsets: np.ndarray, ids: np.ndarray) -> pa.Array:
 
 def encode_batches(batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: int | None) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """(batch, offsets, ids) for the rows of batches with a ``text`` column, cut to a bounded size."""
-    for batch in by_text_size(batches):
+    for batch in by_text_size(batches, ENCODED_BYTES):
         offsets, ids = encoder(vocabulary).encode(batch.column("text"), end_id)
         yield batch, offsets, ids
 

@@ -123,7 +123,7 @@ class LicenseScanner:
         first = np.cumsum(count) - count
         places = []
         for phrase, label in self.phrases:
-            at = np.flatnonzero(words[: len(words) - len(phrase) + 1] == phrase[0])
+            at = np.flatnonzero(words[: max(0, len(words) - len(phrase) + 1)] == phrase[0])
             for k, word in enumerate(phrase[1:], start=1):
                 at = at[(words[at + k] == word) & (owner[at + k] == owner[at])]
             places += [(int(owner[a]), int(a - first[owner[a]]), len(phrase), label, True) for a in at]

@@ -49,6 +49,7 @@ def _sign(width: int):
             yield pa.record_batch(
                 {
                     "doc_id": batch.column("doc_id"),
+                    "own_id": batch.column("own_id"),
                     "n_shingles": pa.array(np.diff(offsets)),
                     "set_a": pa.array((sums[0][offsets[1:]] - sums[0][offsets[:-1]]).view(np.int64)),
                     "set_b": pa.array((sums[1][offsets[1:]] - sums[1][offsets[:-1]]).view(np.int64)),
@@ -257,16 +258,19 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
     without words (or null) is linked with nothing.  Returns one row per
     input row: doc_id, n_shingles, component_id (the smallest doc_id of the
     group) and kept (whether that is this document).  A row without a doc_id
-    forms no group: its component_id is null and it is kept.
+    forms no group: its component_id is null and it is kept.  Rows of one doc_id
+    with different texts are grouped each by its own text.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    schema = "doc_id long, n_shingles long, set_a long, set_b long, signature binary"
+    # Rows go by a hash of id and text, so that each text of a repeated id counts.
+    own_id = F.col("doc_id").cast("long")
+    docs = docs.select(F.when(own_id.isNotNull(), F.xxhash64(own_id, "text")).alias("doc_id"), own_id.alias("own_id"), "text")
+    schema = "doc_id long, own_id long, n_shingles long, set_a long, set_b long, signature binary"
     signed = saved(docs.mapInArrow(_sign(width), schema), "signatures")
     same = ["n_shingles", "set_a", "set_b"]
     named = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = named.groupBy(*same).agg(F.min("doc_id").alias("first_id"))
+    classes = named.groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.min("own_id").alias("smallest"))
     signatures = saved(
-        named.join(classes.withColumnRenamed("first_id", "doc_id"), [*same, "doc_id"], "left_semi")
+        named.join(classes.select(*same, F.col("first_id").alias("doc_id")), [*same, "doc_id"], "left_semi")
         .select("doc_id", "signature")
         .dropDuplicates(["doc_id"]),
         "representatives",
@@ -290,11 +294,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
     components = saved(_merged(members.select("doc_id", F.col("doc_id").alias("component")), _confirm(close, sets, percent)), "components")
     components = _merged(components, _links_between(filed, components, signatures, sets, percent))
 
-    grouped = classes.join(components.withColumnRenamed("doc_id", "first_id"), "first_id", "left").select(
-        *same, F.coalesce("component", "first_id").alias("component_id")
-    )
+    placed = classes.join(components.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "first_id"))
+    names = placed.groupBy("component").agg(F.min("smallest").alias("component_id"))
+    grouped = placed.join(names, "component").select(*same, "component_id")
     return (
-        signed.join(grouped, same, "left")
+        signed.drop("doc_id")
+        .withColumnRenamed("own_id", "doc_id")
+        .join(grouped, same, "left")
         .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")))
         .select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
     )

@@ -23,6 +23,7 @@ from playmart.session import new_run_dir
 
 OPENING, CLOSING = b"S8BIDS01", b"S8BEND.\n"
 HEAD = 6
+SEGMENTS_PER_FILE = 200  # of about a megabyte of text each, or one longer text
 NO_ID = -(2**63)  # stands for a null document id
 
 
@@ -54,7 +55,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int |
     )
     segments = ordered.mapInArrow(pack, "segment binary")
     # The text writer copies the bytes as they are and puts the closing mark after each segment.
-    segments.select(F.col("segment").cast("string").alias("value")).write.option("lineSep", CLOSING.decode()).text(path)
+    segments.select(F.col("segment").cast("string").alias("value")).write.option("lineSep", CLOSING.decode()).option("maxRecordsPerFile", SEGMENTS_PER_FILE).text(path)
 
 
 def _segments(content: bytes | memoryview) -> Iterator[tuple[np.ndarray, int]]:
@@ -111,7 +112,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     put in one order, one row for each file.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
-    earlier = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
+    # Spark numbers the files of a write by task, then within the task.
+    number = lambda pattern: F.regexp_extract("path", pattern, 1).cast("int")
+    earlier = Window.orderBy(number(r"/part-(\d+)-[^/]*$"), number(r"-c(\d+)\.[^/]*$")).rowsBetween(Window.unboundedPreceding, -1)
     totals = files.mapInArrow(_count, "path string, n_ids long").select(
         "path", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("before")
     )

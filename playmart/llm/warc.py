@@ -26,6 +26,7 @@ RECORD = (
     "refers_to string, payload_digest string, http_head string, payload binary"
 )
 PAGES_PER_FILE = 10_000
+PIECE = 1 << 14  # bytes unzipped at once
 
 
 def base32_sha1(data: Column) -> Column:
@@ -56,18 +57,21 @@ def write_archives(pages: DataFrame, path: str, least_revisit: int = 0, date: st
     Of pages with equal payloads of at least ``least_revisit`` bytes, the one
     with the largest page_id is stored and the others revisit it.  A null html
     is an empty payload.  A page without an id is always stored, under a
-    random name; a null url becomes the record's own name.
+    random name; a null url becomes the record's own name.  Records are named by
+    page_id and payload, so several contents of one page_id are all kept, and a
+    row that repeats both repeats its records.
     """
     date = date or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce("html", F.lit(""))
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), html.alias("html"))
-    digests = pages.where("page_id IS NOT NULL").where(F.octet_length("html") >= least_revisit)
-    digests = digests.select("page_id", base32_sha1(F.col("html")).alias("digest"))
+    pages = pages.withColumn("digest", base32_sha1(F.col("html")))
+    digests = pages.where("page_id IS NOT NULL").where(F.octet_length("html") >= least_revisit).select("page_id", "digest")
     stored = digests.groupBy("digest").agg(F.max("page_id").alias("stored_id"))
-    revisits = digests.join(stored, "digest").where("page_id != stored_id").select("page_id", "stored_id").distinct()
+    revisits = digests.join(stored, "digest").where("page_id != stored_id").select("page_id", "digest", "stored_id").distinct()
 
-    named = pages.join(saved(revisits, "revisits"), "page_id", "left").withColumn(
-        "name", F.coalesce(F.col("page_id").cast("string"), F.uuid())
+    name = lambda page_id: F.concat_ws(":", page_id, "digest")
+    named = pages.join(saved(revisits, "revisits"), ["page_id", "digest"], "left").withColumn(
+        "name", F.when(F.col("page_id").isNotNull(), name("page_id")).otherwise(F.uuid())
     )
     urn = lambda name, part: F.concat(F.lit("<urn:page:"), name, F.lit(f":{part}>"))
     own = urn(F.col("name"), "response")
@@ -86,8 +90,8 @@ def write_archives(pages: DataFrame, path: str, least_revisit: int = 0, date: st
             date,
             "application/http;msgtype=response",
             F.when(again, head).otherwise(F.concat(head, F.col("html"))),
-            F.concat(F.lit("WARC-Payload-Digest: sha1:"), base32_sha1(F.col("html"))),
-            F.when(again, F.concat(F.lit(f"WARC-Profile: {REVISIT_PROFILE}\r\nWARC-Refers-To: "), urn(F.col("stored_id").cast("string"), "response"))),
+            F.concat(F.lit("WARC-Payload-Digest: sha1:"), "digest"),
+            F.when(again, F.concat(F.lit(f"WARC-Profile: {REVISIT_PROFILE}\r\nWARC-Refers-To: "), urn(name("stored_id"), "response"))),
         ),
         _record(
             "metadata",
@@ -108,11 +112,16 @@ def _unzipped(data: bytes) -> bytes:
     """The content of an archive, which may be a series of gzip members."""
     if data[:2] != b"\x1f\x8b":
         return data
-    parts = []
-    while data[:2] == b"\x1f\x8b":
+    # Archives of many tools hold a member for each record, so the data is passed on in pieces, each one once.
+    parts, view, at = [], memoryview(data), 0
+    while data[at : at + 2] == b"\x1f\x8b":
         member = zlib.decompressobj(31)
-        parts.append(member.decompress(data) + member.flush())
-        data = member.unused_data
+        while not member.eof:
+            piece = view[at : at + PIECE]
+            if not piece:
+                raise ValueError("archive cut off within a gzip member")
+            parts.append(member.decompress(piece))
+            at += len(piece) - len(member.unused_data)
     return b"".join(parts)
 
 
@@ -222,13 +231,13 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         .drop("payload", "payload_digest")
     )
     captures = assemble_captures(saved(records, "archive-records"))
-    page = lambda name: F.regexp_extract(name, r"^<urn:page:(\d+):", 1).cast("long")
+    page = lambda name: F.regexp_extract(name, r"^<urn:page:(-?\d+):", 1).try_cast("long")
     one = captures.where("capture IS NOT NULL").select(
         "capture_id", "capture.*", F.get("requests.http_head", F.lit(0)).alias("request")
     )
     full = one.where("record_type = 'response'").select(
         F.col("record_id").alias("refers_to"), F.col("payload_bytes").alias("full_bytes"), F.col("payload_sha1").alias("full_sha1")
-    )
+    ).distinct()
     return one.join(full, "refers_to", "left").select(
         page("capture_id").alias("page_id"),
         F.coalesce("full_bytes", "payload_bytes").alias("payload_bytes"),

@@ -27,6 +27,17 @@ def test_held_out_documents(spark, query, target, least):
     assert area(rows[target].to_numpy(), rows["score"].to_numpy()) >= least
 
 
+def test_quality_tells_texts_apart_by_their_words():
+    # Words made up for this test; only their meaning tells good texts from poor ones.
+    random = np.random.default_rng(6)
+    plain, good, poor = ([f"{kind}{a}{b}" for a in "aeiou" for b in "lmnr"] for kind in ("ba", "do", "gi"))
+    text = lambda own: " ".join(random.permutation([*random.choice(plain, 60), *random.choice(own, 15)]))
+    texts = [text(poor) for _ in range(300)] + [text(good) for _ in range(300)]
+    model = train_quality(pa.array(texts), np.repeat([0, 1], 300))
+    scores = model.score(pa.array([text(poor) for _ in range(50)] + [text(good) for _ in range(50)]))
+    assert area(np.repeat([0, 1], 50), scores) > 0.95
+
+
 def test_misspelt_insults_score_like_known_ones():
     # Sentences and insults made up for this test.
     random = np.random.default_rng(4)

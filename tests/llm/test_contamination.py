@@ -61,9 +61,13 @@ def test_planted_passages_and_odd_rows(spark, documents, odd_rows, monkeypatch,
     benchmark = spark.createDataFrame([(*i, "x") for i in items], "item_id string, text string, word string")
     expected = scanned(docs, items)
     assert sum(r[-1] for r in expected) >= 6
-    # Rows of one repeated document share its places, so they are held once in the input here.
-    once = [d for k, d in enumerate(docs) if d not in docs[:k]]
-    assert rows_of(contaminated_documents(documents(once), benchmark)) == scanned(once, items)
+    assert rows_of(contaminated_documents(documents(docs), benchmark)) == expected
+
+
+def test_rows_of_one_id_do_not_share_passages(spark, documents):
+    passage = made_up_text(24, 12)
+    found = contaminated_documents(documents([(1, passage), (1, "clean"), (1, passage)]), spark.createDataFrame([("i", passage)], "item_id string, text string"))
+    assert sorted(r["n_hit"] for r in found.collect()) == [0, 12, 12]
 
 
 def test_empty_tables(spark, documents):

@@ -99,6 +99,11 @@ def test_an_altered_disclaimer_is_another_license():
     assert not labels_of(MIT.replace("WITHOUT WARRANTY", "WITH A WARRANTY"))
 
 
+def test_very_few_words(documents):
+    found = license_places(documents([(1, "GNU General"), (2, "mit"), (3, "")], partitions=1)).collect()
+    assert [r["places"] for r in found] == [[], [], []] and sorted(r["n_words"] for r in found) == [0, 1, 2]
+
+
 def test_wording_in_odd_rows(documents, odd_rows):
     rows = odd_rows + [(30, f"x {MIT.upper()}."), (31, MIT.replace("free of charge", "for a fee")), (32, "mit license, MIT License cc by cc-by")]
     found = {r["doc_id"]: r for r in license_places(documents(rows)).collect()}

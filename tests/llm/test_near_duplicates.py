@@ -86,6 +86,12 @@ def test_rows_without_an_id_and_repeated_ids(documents):
     ]
 
 
+def test_each_text_of_a_repeated_id_is_linked(documents):
+    one, other = made_up_text(5, 60), made_up_text(6, 60)
+    rows = near_duplicate_groups(documents([(7, one), (7, other), (8, other), (9, one), (3, changed(other, [5]))])).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in rows) == [(3, 3), (7, 3), (7, 7), (8, 3), (9, 7)]
+
+
 def test_an_empty_table(documents):
     assert near_duplicate_groups(documents([])).count() == 0
 

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from playmart.llm import simple8b
+from playmart.llm import simple8b, token_files
 from playmart.llm.encoding import Encoder, vocabulary_file
 from playmart.llm.token_files import read_token_files, token_file_index, write_token_files
 from playmart.session import new_run_dir
@@ -87,3 +87,21 @@ def test_index_of_a_whole_table(spark):
         expected.append((row["doc_id"], start, len(ids), zlib.crc32(ids.tobytes())))
         start += len(ids)
     assert [tuple(r) for r in token_file_index(spark, root).orderBy("start").collect()] == expected
+
+
+def test_order_over_many_files(spark, monkeypatch):
+    monkeypatch.setattr(token_files, "SEGMENTS_PER_FILE", 1)
+    docs = spark.createDataFrame([(k, "word " * (k % 5)) for k in range(1500)], "doc_id long, text string")
+    path = new_run_dir(spark, "test-token-files")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")  # a segment for each document
+    try:
+        write_token_files(docs, path, vocabulary_file("word_bpe_49k.json"), end_id=2)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert spark.read.format("binaryFile").load(path).count() == 1500
+    rows = read_token_files(spark, path).orderBy("doc_id").collect()
+    before = 0
+    for k, row in enumerate(rows):
+        assert (row["doc_id"], row["start"], row["n_tokens"]) == (k, before, k % 5 + 1)
+        before += row["n_tokens"]
+    assert len(rows) == 1500

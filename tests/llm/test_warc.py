@@ -41,7 +41,7 @@ def test_payloads_survive(spark):
     captures = {r["capture_id"]: r for r in assemble_captures(read_archives(spark, path)).collect()}
     assert len(captures) == len(pages)
     for page_id, _, html in pages:
-        own = captures[f"<urn:page:{page_id}:response>"]
+        own = captures[f"<urn:page:{page_id}:{digest(html)}:response>"]
         assert own["capture"]["payload_digest"] == "sha1:" + digest(html)
         assert len(own["requests"]) == len(own["metadata"]) == 1
         if own["capture"]["record_type"] == "response":
@@ -93,3 +93,30 @@ def test_whole_table(spark):
     pages = pq.read_table(f"{data_dir('sf0.01')}/pages.parquet", columns=["page_id", "html"]).to_pylist()
     rows = archived_pages(spark, data_dir("sf0.01")).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to").collect()
     assert sorted(map(tuple, rows)) == expected([(p["page_id"], p["html"]) for p in pages])
+
+
+def test_odd_page_ids(spark, tmp_path):
+    pages = [(None, "u", "same", "x"), (-3, "u", "same", "x"), (7, "u", "same", "x"), (7, "u", "other", "x"), (2, "u", "other", "x"), (5, "u", "twice", "x"), (5, "u", "twice", "x"), (4, "u", "twice", "x")]
+    spark.createDataFrame(pages, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+    found = archived_pages(spark, str(tmp_path)).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to").collect()
+    full = lambda html: (len(html), digest(html))
+    expected = [
+        (None, *full("same"), "response", None),
+        (-3, *full("same"), "revisit", 7),
+        (7, *full("same"), "response", None),
+        (7, *full("other"), "response", None),
+        (2, *full("other"), "revisit", 7),
+        (5, *full("twice"), "response", None),
+        (5, *full("twice"), "response", None),
+        (4, *full("twice"), "revisit", 5),
+    ]
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
+
+
+def test_an_archive_of_many_members_is_read_in_one_pass(spark, tmp_path):
+    record = b"WARC/1.0\r\nWARC-Type: resource\r\ncontent-length: 3\r\n\r\nabc\r\n\r\n"
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(record) * 20_000)
+    assert read_archives(spark, str(tmp_path)).count() == 20_000
+    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(record)[:-9])
+    with pytest.raises(Exception, match="cut off"):
+        read_archives(spark, str(tmp_path)).count()
