@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ class Encoder:
     """
 
     def __init__(self, vocabulary: str, memory: int = 600_000):
+        # A Spark task has one core, so threads of the tokenizer would only add work.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
@@ -56,7 +59,7 @@ class Encoder:
             return
         found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
+        flat = np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
         self.place.update(zip(new, range(len(self.starts) - 1, len(self.starts) - 1 + len(new))))
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
         self.ids = np.concatenate([self.ids, flat])
@@ -74,7 +77,7 @@ class Encoder:
         if len(self.place) + len(distinct) > self.memory:
             self._forget()
         self._learn(distinct)
-        at = np.fromiter((self.place[p] for p in distinct), np.int64, len(distinct))
+        at = np.fromiter(map(self.place.__getitem__, distinct), np.int64, len(distinct))
         places = at[coded.indices.to_numpy(zero_copy_only=False)] if len(distinct) else np.empty(0, np.int64)
         starts, lengths = self.starts[places], self.starts[places + 1] - self.starts[places]
 
