@@ -279,7 +279,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
     keys = signatures.mapInArrow(_file, "key long, doc_id long")
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first_id")).where("n > 1")
     filed = saved(keys.join(shared, "key").select("key", "doc_id", "first_id"), "shared-keys")
-    members = filed.select("doc_id").distinct()
+    # Stored, so that Spark knows its size and sends it to the texts where it is small.
+    members = saved(filed.select("doc_id").distinct(), "members")
     sets = saved(
         docs.join(members, "doc_id", "left_semi").mapInArrow(_shingle_lists(width), "doc_id long, shingles array<long>"),
         "shingle-sets",
