@@ -64,6 +64,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     stay = saved(named.groupBy("component_id").agg(first.alias("first")).select(f"first.{row}"), "kept-rows")
     kept = rows.join(stay, row, "left_semi").select(*docs.columns)
     repeated = kept.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("doc_id IS NOT NULL AND n > 1")
+    repeated = saved(repeated.select("doc_id"), "repeated-ids")  # Spark then knows how small it is
     again = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns)
     return _without(kept, repeated).unionByName(again.dropDuplicates(["doc_id", "text"]))
 
