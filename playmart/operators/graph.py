@@ -92,7 +92,7 @@ def pagerank(
     vertices: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-12,
+    tolerance: float = 1e-10,
     max_iterations: int = 500,
 ) -> DataFrame:
     """PageRank of weighted directed edges, with dangling mass spread evenly.
