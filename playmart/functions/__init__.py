@@ -5,7 +5,6 @@ from playmart.functions.timeparts import (
     epoch_ms_to_timestamp,
     iso_week,
     time_parts,
-    utc_date,
     weekday_text,
 )
 
@@ -15,6 +14,5 @@ __all__ = [
     "iso_week",
     "strict_int",
     "time_parts",
-    "utc_date",
     "weekday_text",
 ]

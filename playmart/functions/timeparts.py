@@ -42,11 +42,6 @@ def weekday_text(ts: Column) -> Column:
     return F.weekday(ts).cast("string")
 
 
-def utc_date(ts: Column) -> Column:
-    """Calendar date of a zone-less timestamp."""
-    return F.to_date(ts)
-
-
 def week_start(ts: Column) -> Column:
     """Monday of the ISO week holding ``ts``."""
     d = F.to_date(ts)

@@ -4,7 +4,6 @@ from playmart.operators.identity import assign_identity
 from playmart.operators.keyed import (
     anti_join_null_safe,
     delete_by_id,
-    insert_if_absent,
     keep_first,
     keep_last,
     key_violations,
@@ -17,7 +16,6 @@ __all__ = [
     "anti_join_null_safe",
     "assign_identity",
     "delete_by_id",
-    "insert_if_absent",
     "keep_first",
     "keep_last",
     "key_violations",

@@ -1,4 +1,4 @@
-"""Keyed operators: first row per key, insert-if-absent, deletes and key checks.
+"""Keyed operators: first row per key, anti-joins, deletes and key checks.
 
 "First" is always defined by explicit ordering columns, never by arrival, so
 results do not depend on partitioning.  First-per-key is an aggregation of the
@@ -48,24 +48,6 @@ def anti_join_null_safe(df: DataFrame, other: DataFrame, columns: Sequence[str])
     return df.join(other, null_safe_condition(df, other, [(c, c) for c in columns]), "left_anti")
 
 
-def insert_if_absent(
-    existing: DataFrame,
-    incoming: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-) -> DataFrame:
-    """The table after inserting the first incoming row of each key that is new.
-
-    Existing rows are never changed.  Keys compare with plain equality, so a
-    NULL key in the table matches nothing.  Inserting the same rows again adds
-    nothing.
-    """
-    columns = existing.columns
-    first = keep_first(incoming, keys, order).select(*columns)
-    new = first.join(existing.select(*keys).where(_all_not_null(keys)), list(keys), "left_anti")
-    return existing.unionByName(new.select(*columns))
-
-
 def delete_by_id(df: DataFrame, ids: DataFrame, id_column: str = "id") -> tuple[DataFrame, DataFrame]:
     """Split ``df`` into (kept, removed) by membership of ``id_column`` in ``ids``.
 
@@ -95,13 +77,6 @@ def require_unique_keys(df: DataFrame, keys: Sequence[str], table: str) -> None:
         raise ValueError(f"table {table}: key {list(keys)} is null or repeated: {shown}")
 
 
-def _all_not_null(columns: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & F.col(c).isNotNull()
-    return cond
-
-
 def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per value of ``keys``: the row largest in ``order``."""
     keys = list(keys)
