@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.functions.timeparts import epoch_ms_to_timestamp
+from playmart.operators.sequence import with_previous
 from playmart.plans.reports import late_event_rows
 from playmart.schemas import ARTIST_KEYS, LOG_SCHEMA, PLAY_PAGE, SONG_KEYS, SONG_SCHEMA
 from playmart.sources.records import is_json_object
@@ -131,6 +133,28 @@ def catalogue_quality(song_lines: DataFrame) -> DataFrame:
     )
 
 
+def lost_events(events: DataFrame) -> DataFrame:
+    """Runs of item numbers that no event of a session has, though a later one arrived, with the instants around them.
+
+    A session numbers its events 0, 1, 2, ...  Events lost at its end leave no
+    trace.  Copies of an event change nothing.  ``seen_before`` is null for a run
+    that starts at 0.
+    """
+    known = events.where("sessionId IS NOT NULL AND itemInSession >= 0")
+    items = known.groupBy(F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("item")).agg(
+        F.min("ts").alias("earliest"), F.max("ts").alias("latest")
+    )
+    arrived = with_previous(items, ["session_id"], ["item"], ["item", "latest"])
+    gaps = arrived.withColumn("first_missing", F.coalesce(F.col("prev_item") + 1, F.lit(0))).where("first_missing < item")
+    return gaps.select(
+        "session_id",
+        "first_missing",
+        (F.col("item") - 1).alias("last_missing"),
+        epoch_ms_to_timestamp("prev_latest").alias("seen_before"),
+        epoch_ms_to_timestamp("earliest").alias("seen_after"),
+    )
+
+
 def log_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Validation counts over the listening log of ``root``."""
     return log_quality(RawTables(spark, root).log_lines())

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from playmart.plans import activity, core, jobs, quality, reports
+from playmart.plans import activity, core, habits, jobs, quality, reports, sharing
 from playmart.plans.reference_sql import over_star_views
 from playmart.streaming import jobs as streams
 from tests.conftest import assert_same_bag, data_dir, duck_over
@@ -87,6 +87,10 @@ CASES = [
     ("catalogue_quality_report", quality.catalogue_quality_report, quality.CATALOGUE_QUALITY_REPORT_SQL),
     ("peak_concurrent_plays", activity.peak_concurrent_plays, activity.PEAK_CONCURRENT_PLAYS_SQL),
     ("upgrade_funnel", activity.upgrade_funnel, activity.UPGRADE_FUNNEL_SQL),
+    ("song_skip_rates", habits.song_skip_rates, habits.SONG_SKIP_RATES_SQL),
+    ("song_feedback", habits.song_feedback, habits.SONG_FEEDBACK_SQL),
+    ("listener_snapshots", habits.listener_snapshots, habits.LISTENER_SNAPSHOTS_SQL),
+    ("artist_payouts", sharing.artist_payouts, sharing.ARTIST_PAYOUTS_SQL),
     ("project_songs", core.project_songs, core.PROJECT_SONGS_SQL),
     ("project_artists", core.project_artists, core.PROJECT_ARTISTS_SQL),
     ("project_time", core.project_time, core.PROJECT_TIME_SQL),
