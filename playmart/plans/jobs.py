@@ -154,7 +154,9 @@ def load_audit(spark: SparkSession, root: str) -> DataFrame:
     """The counts a full load reports, as (table_name, metric, value) rows."""
     raw = _raw(spark, root)
     schema = star.StarSchema(raw.song_lines(), raw.log_lines())
-    first = schema.records
+    # Every count below starts from these, so the lines are parsed once.
+    first = schema.records = schema.records.checkpoint()
+    schema.plays = schema.plays.checkpoint()
 
     def metric(table: str, name: str, value: F.Column) -> F.Column:
         return F.struct(F.lit(table).alias("table_name"), F.lit(name).alias("metric"), value.alias("value"))
@@ -180,9 +182,8 @@ def load_audit(spark: SparkSession, root: str) -> DataFrame:
     offered = schema.plays.agg(F.count(F.lit(1)).alias("plays"))
     time_rows = schema.time.agg(F.count(F.lit(1)).alias("rows"))
     user_rows = schema.users.agg(F.count(F.lit(1)).alias("rows"))
-    staged = schema.staged
-    staged_n = staged.agg(F.count(F.lit(1)).alias("staged"))
-    fact_n = star.songplays_table(staged).agg(F.count(F.lit(1)).alias("rows"))
+    staged_n = schema.matched.agg(F.count(F.lit(1)).alias("staged"))
+    fact_n = schema.songplays_without_id.agg(F.count(F.lit(1)).alias("rows"))
     plays_n = offered.collect()[0]["plays"]
     for table, rows_df in (("time", time_rows), ("users", user_rows)):
         parts.append(
