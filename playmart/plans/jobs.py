@@ -594,7 +594,12 @@ def compact_song_files(spark: SparkSession, song_root: str) -> DataFrame:
     The original files stay as they are.
     """
     path = new_run_dir(spark, "compacted-files")
-    write_compacted(read_json_tree(spark, song_root), path)
+    # Kept while they are measured, put in order and written, so that each file is opened once.
+    lines = read_json_tree(spark, song_root).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_compacted(lines, path)
+    finally:
+        lines.unpersist()
     return spark.read.parquet(path)
 
 
