@@ -31,3 +31,8 @@ def test_every_line_with_its_number_however_files_are_cut(spark):
 def test_small_files_share_tasks(spark):
     root, _ = _tree()
     assert read_json_tree(spark, f"file://{root}").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_the_driver_holds_no_list_of_files(spark):
+    root, _ = _tree()
+    assert not read_json_tree(spark, root).inputFiles()
