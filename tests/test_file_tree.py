@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from playmart.plans.jobs import load_catalogue_files
 from playmart.sources.lines import read_json_tree
 
 
@@ -36,3 +37,17 @@ def test_small_files_share_tasks(spark):
 def test_the_driver_holds_no_list_of_files(spark):
     root, _ = _tree()
     assert not read_json_tree(spark, root).inputFiles()
+
+
+def test_catalogue_from_a_tree_of_files(spark):
+    root = tempfile.mkdtemp(prefix="songs-")
+    # Made-up songs; the second record of a file doesn't count, and one file lacks a key.
+    song = '{"num_songs": 1, "artist_id": "AR%d", "artist_latitude": null, "artist_longitude": null, "artist_location": "", "artist_name": "A", "song_id": "SO%d", "title": "T", "duration": 1.5%s}\n'
+    for k in range(40):
+        os.makedirs(f"{root}/{k % 5}", exist_ok=True)
+        with open(f"{root}/{k % 5}/{k}.json", "w", encoding="utf-8") as file:
+            file.write(song % (k % 3, k, "" if k == 7 else f', "year": {990 + k}') + song % (9, 100 + k, ', "year": 2000'))
+    load = load_catalogue_files(spark, root)
+    assert {(r.song_id, r.year) for r in load.songs.collect()} == {(f"SO{k}", 990 + k if k >= 10 else None) for k in range(40) if k != 7}
+    assert load.artists.count() == 3 and load.years_nulled == 9
+    assert [(r.file_path, r.missing_keys) for r in load.skipped.collect()] == [("2/7.json", ["year"])]
