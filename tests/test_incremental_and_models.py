@@ -11,6 +11,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.operators.keyed import anti_join_null_safe
 from playmart.plans import incremental, models, star
 from playmart.schemas import BUSINESS_COLUMNS
 from playmart.tables import RawTables
@@ -80,6 +81,15 @@ def test_files_that_arrive_later_are_loaded(spark):
     assert "GreaterThanOrEqual(file_path,log_data" in log_scan and "LessThanOrEqual(file_path,log_data" in log_scan
 
 
+def test_stored_rows_are_not_broadcast(spark):
+    warehouse = _warehouse(spark).create()
+    users = spark.createDataFrame([(1, "A", "B", "F", "free"), (2, "C", "D", "M", "paid")], "user_id int, first_name string, last_name string, gender string, level string")
+    warehouse.append("users", users)
+    fresh = anti_join_null_safe(users.withColumn("user_id", F.col("user_id") + 1), warehouse.read("users"), ["user_id"])
+    assert [r.user_id for r in fresh.collect()] == [3]
+    assert "Broadcast" not in fresh._jdf.queryExecution().executedPlan().toString()
+
+
 DAY = 86_400_000
 
 
