@@ -157,6 +157,17 @@ def upgrade_backtest(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- recommendations
 
 BESIDE = 50  # songs remembered as heard beside a song
+SLICE = 10_000  # a listener of more songs has the offered ones dealt to several tasks
+
+
+def number_songs(plays: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The plays with a whole number for each song_id, in the order of the ids, and the songs with their ``number``.
+
+    Numbers take a fraction of the space of ids wherever listeners and songs are paired.
+    """
+    songs = assign_identity(plays.select("song_id").distinct(), ["song_id"], name="number")
+    songs = songs.withColumn("number", F.col("number").cast("int"))
+    return plays.join(songs, "song_id").select("user_id", F.col("number").alias("song_id"), "at"), songs
 
 
 def popular_songs(plays: DataFrame) -> DataFrame:
@@ -183,12 +194,23 @@ def songs_beside(plays: DataFrame, most: int = BESIDE) -> DataFrame:
     return counts.withColumn("place", place).where(F.col("place") <= most).join(totals, "song_id").select("song_id", "beside", (F.col("n") / F.col("total")).alias("share"))
 
 
-def affinities(plays: DataFrame) -> DataFrame:
-    """How likely each listener's own songs lead to a song beside them: user_id, song_id, affinity."""
+def reached_songs(plays: DataFrame, popular: DataFrame, marked: DataFrame) -> DataFrame:
+    """Songs that each listener's own songs lead to, and the ``marked`` ones (user_id, song_id, share, mark).
+
+    Returns user_id, song_id, share, affinity (how likely the own songs lead
+    there), mark, and the ``slice`` of the listener's songs that the task holds.
+    Each pair of an own song and one beside it is shuffled once, with its share of
+    all plays, so that nothing has to be joined to the pairs afterwards.
+    """
     heard = heard_songs(plays)
     songs = heard.groupBy("user_id").agg(F.count(F.lit(1)).alias("songs"))
-    led = heard.join(songs_beside(plays), "song_id").groupBy("user_id", F.col("beside").alias("song_id")).agg(F.sum("share").alias("led"))
-    return led.join(songs, "user_id").select("user_id", "song_id", (F.col("led") / F.col("songs")).alias("affinity"))
+    beside = songs_beside(plays).withColumnRenamed("share", "step").join(popular.select(F.col("song_id").alias("beside"), "share"), "beside")
+    led = heard.join(songs, "user_id").join(beside, "song_id").drop("song_id").withColumnRenamed("beside", "song_id")
+    led = led.withColumns({"affinity": F.col("step") / F.col("songs"), "mark": F.lit(False)}).drop("step")
+    rows = led.unionByName(marked.join(songs, "user_id").withColumn("affinity", F.lit(0.0)))
+    rows = rows.withColumn("slice", F.pmod(F.hash("song_id"), F.ceil(F.col("songs") / SLICE)).cast("int")).drop("songs")
+    dealt = rows.repartition("user_id", "slice").groupBy("user_id", "slice", "song_id")
+    return dealt.agg(F.max("share").alias("share"), F.sum("affinity").alias("affinity"), F.max("mark").alias("mark"))
 
 
 def affinity_weight(plays: DataFrame, rounds: int = 12) -> float:
@@ -203,8 +225,9 @@ def affinity_weight(plays: DataFrame, rounds: int = 12) -> float:
     before, after = plays.where(F.col("at") <= cutoff), plays.where(F.col("at") > cutoff)
     new = heard_songs(after).join(heard_songs(before), ["user_id", "song_id"], "left_anti")
     new = new.join(heard_songs(before).select("user_id").distinct(), "user_id", "left_semi")
-    likely = new.join(popular_songs(before), "song_id").join(affinities(before), ["user_id", "song_id"], "left")
-    likely = likely.select("share", F.coalesce("affinity", F.lit(0.0)).alias("affinity")).persist(StorageLevel.MEMORY_AND_DISK)
+    popular = popular_songs(before).select("song_id", "share")
+    reached = reached_songs(before, popular, new.join(popular, "song_id").withColumn("mark", F.lit(True)))
+    likely = reached.where("mark").select("share", "affinity").persist(StorageLevel.MEMORY_AND_DISK)
     weight = 0.5
     for _ in range(rounds):
         own = weight * F.col("affinity")
@@ -234,12 +257,15 @@ def recommend_songs(plays: DataFrame, k: int = 10, popular: DataFrame | None = N
     """
     popular = popular_songs(plays) if popular is None else popular
     weight = affinity_weight(plays)
-    close = affinities(plays).join(heard_songs(plays), ["user_id", "song_id"], "left_anti")
-    offered = close.unionByName(unheard(plays, popular, k).select("user_id", "song_id", F.lit(0.0).alias("affinity")))
-    offered = offered.groupBy("user_id", "song_id").agg(F.max("affinity").alias("affinity")).join(popular, "song_id")
+    heard = heard_songs(plays).withColumns({"share": F.lit(0.0), "mark": F.lit(True)})
+    new = unheard(plays, popular, k).select("user_id", "song_id", "share", F.lit(False).alias("mark"))
+    offered = reached_songs(plays, popular, heard.unionByName(new)).where("NOT mark")
     scored = offered.withColumn("score", weight * F.col("affinity") + (1 - weight) * F.col("share"))
-    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "place"))
-    return scored.withColumn("rank", rank).where(F.col("rank") <= k).select("user_id", "rank", "song_id", "score")
+    best = [F.desc("score"), F.desc("share"), "song_id"]
+    # The best of each slice first, so that few rows of a listener meet.
+    for within in (["user_id", "slice"], ["user_id"]):
+        scored = scored.withColumn("rank", F.row_number().over(Window.partitionBy(*within).orderBy(*best))).where(F.col("rank") <= k)
+    return scored.select("user_id", "rank", "song_id", "score")
 
 
 def song_plays(spark: SparkSession, root: str) -> DataFrame:
@@ -252,7 +278,9 @@ def song_plays(spark: SparkSession, root: str) -> DataFrame:
 
 def song_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Ten catalogue songs for each listener, of those they have not played."""
-    return recommend_songs(song_plays(spark, root).persist(StorageLevel.MEMORY_AND_DISK), k)
+    plays, songs = number_songs(song_plays(spark, root).persist(StorageLevel.MEMORY_AND_DISK))
+    found = recommend_songs(plays.persist(StorageLevel.MEMORY_AND_DISK), k).withColumnRenamed("song_id", "number")
+    return found.join(songs, "number").select("user_id", "rank", "song_id", "score")
 
 
 HIT_RATE = "cutoff long, listeners long, hits long, hit_rate double, popular_hits long, popular_hit_rate double"
@@ -266,7 +294,8 @@ def hit_rate(plays: DataFrame, k: int = 10) -> DataFrame:
     the most played songs that each listener had not heard.
     """
     spark = plays.sparkSession
-    plays = plays.persist(StorageLevel.MEMORY_AND_DISK)
+    given = plays.persist(StorageLevel.MEMORY_AND_DISK)
+    plays = number_songs(given)[0].persist(StorageLevel.MEMORY_AND_DISK)
     cutoff = smallest_reaching(plays, "at", 80, BINS)
     before, after = plays.where(F.col("at") <= (cutoff or 0)), plays.where(F.col("at") > (cutoff or 0))
     new = heard_songs(after).join(heard_songs(before), ["user_id", "song_id"], "left_anti")
@@ -278,7 +307,7 @@ def hit_rate(plays: DataFrame, k: int = 10) -> DataFrame:
         for offered in (recommend_songs(before, k, popular), unheard(before, popular, k))
     ]
     rates = [n / listeners if listeners else None for n in found]
-    for df in (plays, new, popular):
+    for df in (given, plays, new, popular):
         df.unpersist()
     row = spark.createDataFrame([(cutoff, listeners, found[0], rates[0], found[1], rates[1])], HIT_RATE)
     return row.withColumn("cutoff", epoch_ms_to_timestamp("cutoff"))
