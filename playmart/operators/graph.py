@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.identity import assign_identity
+
 
 def _canonical(edges: DataFrame) -> DataFrame:
     """Undirected edges as (src, dst) with src < dst, self-loops and repeats removed."""
@@ -102,23 +104,25 @@ def pagerank(
     D the rank held by vertices without out-edges, until the L1 change of
     the rank vector falls below ``tolerance``.  Edges and ranks are hash
     partitioned on the source vertex once, so each iteration shuffles only
-    the per-destination contributions.  Returns (id, rank), and raises if
-    ``max_iterations`` do not suffice.
+    the per-destination contributions.  Vertices are numbered for this, so
+    that long ids are not moved and stored in every iteration.  Returns (id,
+    rank), and raises if ``max_iterations`` do not suffice.
     """
     spark = vertices.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    names = assign_identity(vertices.select("id").distinct(), ["id"], name="node")
     out = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     normalised = (
         edges.join(out, "src")
-        .select("src", "dst", (F.col("weight") / F.col("_out")).alias("_p"))
+        .join(names.select(F.col("id").alias("src"), F.col("node").alias("_src")), "src")
+        .join(names.select(F.col("id").alias("dst"), F.col("node").alias("_dst")), "dst")
+        .select(F.col("_src").alias("src"), F.col("_dst").alias("dst"), (F.col("weight") / F.col("_out")).alias("_p"))
         .repartition(parts, "src")
         .checkpoint(eager=True)
     )
     nodes = (
-        vertices.select("id")
-        .distinct()
-        .join(out.select(F.col("src").alias("id"), F.lit(False).alias("_dangling")), "id", "left")
-        .select("id", F.coalesce("_dangling", F.lit(True)).alias("dangling"))
+        names.join(out.select(F.col("src").alias("id"), F.lit(False).alias("_dangling")), "id", "left")
+        .select(F.col("node").alias("id"), F.coalesce("_dangling", F.lit(True)).alias("dangling"))
     )
     n = nodes.count()
     if n == 0:
@@ -151,5 +155,5 @@ def pagerank(
         ).first()
         ranks = updated.drop("_old")
         if change < tolerance:
-            return ranks.select("id", "rank")
+            return names.join(ranks.select(F.col("id").alias("node"), "rank"), "node").select("id", "rank")
     raise RuntimeError(f"PageRank still changes by {change} after {max_iterations} iterations")

@@ -178,3 +178,14 @@ def test_heavy_hitters_on_skewed_values(spark):
     got = dict(listening.heavy_hitters(df, "v", share=0.01).collect())
     assert set(got) == {"hot", "warm"}
     assert abs(got["hot"] - 3000) <= 0.001 * len(rows)
+
+
+def test_pagerank_moves_numbers_instead_of_ids(spark, monkeypatch):
+    ids = [f"SO{k:016d}" for k in range(6)]
+    edges = spark.createDataFrame([(ids[k], ids[(k + 1) % 6], 1.0) for k in range(6)], "src string, dst string, weight double")
+    stored, checkpoint = [], type(edges).checkpoint
+    monkeypatch.setattr(type(edges), "checkpoint", lambda df, eager=True: stored.append(dict(df.dtypes)) or checkpoint(df, eager))
+    ranks = {r.id: r["rank"] for r in pagerank(spark.createDataFrame([(i,) for i in ids], "id string"), edges).collect()}
+    assert sorted(ranks) == ids and all(abs(rank - 1 / 6) < 1e-9 for rank in ranks.values())
+    of_rounds = [types for types in stored if "rank" in types or "_p" in types]
+    assert len(of_rounds) > 2 and not any("string" in types.values() for types in of_rounds)
