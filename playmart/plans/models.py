@@ -183,12 +183,34 @@ def songs_beside(plays: DataFrame, most: int = BESIDE) -> DataFrame:
     return counts.withColumn("place", place).where(F.col("place") <= most).join(totals, "song_id").select("song_id", "beside", (F.col("n") / F.col("total")).alias("share"))
 
 
-def affinities(plays: DataFrame) -> DataFrame:
-    """How likely each listener's own songs lead to a song beside them: user_id, song_id, affinity."""
-    heard = heard_songs(plays)
+def affinities(plays: DataFrame, heard: DataFrame, popular: DataFrame, asked: DataFrame | None = None) -> DataFrame:
+    """How likely each listener's own songs lead to a new one beside them: user_id, place, share, affinity.
+
+    Songs go by their place in ``popular``.  For each own song, the list of all
+    songs beside it travels to the listener in one row, with what their scores
+    need, and is taken apart and summed there.  So the many pairs of a listener
+    and a song are never shuffled.  With ``asked`` (user_id, place, share), only
+    those pairs are returned, also where no song leads there.
+    """
     songs = heard.groupBy("user_id").agg(F.count(F.lit(1)).alias("songs"))
-    led = heard.join(songs_beside(plays), "song_id").groupBy("user_id", F.col("beside").alias("song_id")).agg(F.sum("share").alias("led"))
-    return led.join(songs, "user_id").select("user_id", "song_id", (F.col("led") / F.col("songs")).alias("affinity"))
+    # Each list also holds the song itself, without a step, to tell the songs heard already.
+    itself = popular.select("song_id", F.col("song_id").alias("beside"), F.lit(None).cast("double").alias("step"))
+    steps = songs_beside(plays).withColumnRenamed("share", "step").unionByName(itself)
+    steps = steps.join(popular.withColumnRenamed("song_id", "beside"), "beside")
+    lists = steps.groupBy("song_id").agg(F.collect_list(F.struct("place", "step", "share")).alias("led"))
+    lists = lists.select("song_id", "led.place", "led.step", "led.share")
+    rows = heard.join(songs, "user_id").join(lists, "song_id").select("user_id", "songs", "place", "step", "share", F.lit(False).alias("asked"))
+    if asked is not None:
+        single = [F.array(c).alias(n) for c, n in ((F.col("place"), "place"), (F.lit(0.0), "step"), (F.col("share"), "share"))]
+        rows = rows.unionByName(asked.select("user_id", F.lit(1).cast("long").alias("songs"), *single, F.lit(True).alias("asked")))
+    pairs = rows.repartition("user_id").select("user_id", "songs", "asked", F.inline(F.arrays_zip("place", "step", "share")))
+    found = pairs.groupBy("user_id", "place").agg(
+        F.max("share").alias("share"),
+        (F.sum("step") / F.max("songs")).alias("affinity"),
+        F.max(F.col("step").isNull()).alias("heard"),
+        F.max("asked").alias("asked"),
+    )
+    return found.where("NOT heard" if asked is None else "asked").select("user_id", "place", "share", "affinity")
 
 
 def affinity_weight(plays: DataFrame, rounds: int = 12) -> float:
@@ -201,30 +223,33 @@ def affinity_weight(plays: DataFrame, rounds: int = 12) -> float:
     if cutoff is None:
         return 0.0
     before, after = plays.where(F.col("at") <= cutoff), plays.where(F.col("at") > cutoff)
-    new = heard_songs(after).join(heard_songs(before), ["user_id", "song_id"], "left_anti")
-    new = new.join(heard_songs(before).select("user_id").distinct(), "user_id", "left_semi")
-    likely = new.join(popular_songs(before), "song_id").join(affinities(before), ["user_id", "song_id"], "left")
-    likely = likely.select("share", F.coalesce("affinity", F.lit(0.0)).alias("affinity")).persist(StorageLevel.MEMORY_AND_DISK)
+    heard = heard_songs(before).persist(StorageLevel.MEMORY_AND_DISK)
+    new = heard_songs(after).join(heard, ["user_id", "song_id"], "left_anti")
+    new = new.join(heard.select("user_id").distinct(), "user_id", "left_semi")
+    popular = popular_songs(before).persist(StorageLevel.MEMORY_AND_DISK)
+    new = new.join(popular, "song_id").select("user_id", "place", "share")
+    likely = affinities(before, heard, popular, new).select("share", "affinity").persist(StorageLevel.MEMORY_AND_DISK)
     weight = 0.5
     for _ in range(rounds):
         own = weight * F.col("affinity")
         weight = likely.agg(F.avg(own / (own + (1 - weight) * F.col("share")))).collect()[0][0] or 0.0
-    likely.unpersist()
+    for df in (likely, popular, heard):
+        df.unpersist()
     return weight
 
 
-def unheard(plays: DataFrame, popular: DataFrame, k: int) -> DataFrame:
+def unheard(heard: DataFrame, popular: DataFrame, k: int) -> DataFrame:
     """The ``k`` most played songs that each listener has not heard: user_id, song_id, share, place."""
-    heard = heard_songs(plays)
+    heard = heard.join(popular, "song_id").select("user_id", "place")
     # Of k more songs than the listener has heard, at least k are new.
     reach = heard.groupBy("user_id").agg((F.count(F.lit(1)) + k).alias("reach"))
-    offered = reach.select("user_id", F.explode(F.sequence(F.lit(1).cast("long"), "reach")).alias("place")).join(popular, "place")
-    new = offered.join(heard, ["user_id", "song_id"], "left_anti")
+    offered = reach.select("user_id", F.explode(F.sequence(F.lit(1).cast("long"), "reach")).alias("place"))
+    new = offered.join(heard, ["user_id", "place"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy("place"))
-    return new.withColumn("rank", rank).where(F.col("rank") <= k).drop("rank")
+    return new.withColumn("rank", rank).where(F.col("rank") <= k).join(popular, "place").select("user_id", "song_id", "share", "place")
 
 
-def recommend_songs(plays: DataFrame, k: int = 10, popular: DataFrame | None = None) -> DataFrame:
+def recommend_songs(plays: DataFrame, k: int = 10, popular: DataFrame | None = None, heard: DataFrame | None = None) -> DataFrame:
     """The ``k`` songs each listener will most likely come to next, of those not heard yet: user_id, rank, song_id, score.
 
     ``plays`` has user_id, song_id and at (milliseconds since 1970), without
@@ -232,14 +257,18 @@ def recommend_songs(plays: DataFrame, k: int = 10, popular: DataFrame | None = N
     it is heard beside the listener's own songs.  Only such songs and the most
     popular ones are scored, not every song for every listener.
     """
-    popular = popular_songs(plays) if popular is None else popular
+    popular = popular_songs(plays).persist(StorageLevel.MEMORY_AND_DISK) if popular is None else popular
+    heard = heard_songs(plays).persist(StorageLevel.MEMORY_AND_DISK) if heard is None else heard
     weight = affinity_weight(plays)
-    close = affinities(plays).join(heard_songs(plays), ["user_id", "song_id"], "left_anti")
-    offered = close.unionByName(unheard(plays, popular, k).select("user_id", "song_id", F.lit(0.0).alias("affinity")))
-    offered = offered.groupBy("user_id", "song_id").agg(F.max("affinity").alias("affinity")).join(popular, "song_id")
-    scored = offered.withColumn("score", weight * F.col("affinity") + (1 - weight) * F.col("share"))
+    score = weight * F.col("affinity") + (1 - weight) * F.col("share")
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "place"))
-    return scored.withColumn("rank", rank).where(F.col("rank") <= k).select("user_id", "rank", "song_id", "score")
+    best = lambda offered: offered.withColumn("score", score).withColumn("rank", rank).where(F.col("rank") <= k)
+    columns = ["user_id", "place", "share"]
+    # A popular song that is not among the k best of those beside the own songs is not among the k best of all by its affinity.
+    close = best(affinities(plays, heard, popular)).select(*columns, "affinity")
+    offered = close.unionByName(unheard(heard, popular, k).select(*columns, F.lit(0.0).alias("affinity")))
+    offered = offered.groupBy(*columns).agg(F.max("affinity").alias("affinity"))
+    return best(offered).join(popular.select("place", "song_id"), "place").select("user_id", "rank", "song_id", "score")
 
 
 def song_plays(spark: SparkSession, root: str) -> DataFrame:
@@ -269,16 +298,17 @@ def hit_rate(plays: DataFrame, k: int = 10) -> DataFrame:
     plays = plays.persist(StorageLevel.MEMORY_AND_DISK)
     cutoff = smallest_reaching(plays, "at", 80, BINS)
     before, after = plays.where(F.col("at") <= (cutoff or 0)), plays.where(F.col("at") > (cutoff or 0))
-    new = heard_songs(after).join(heard_songs(before), ["user_id", "song_id"], "left_anti")
-    new = new.join(heard_songs(before).select("user_id").distinct(), "user_id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+    heard = heard_songs(before).persist(StorageLevel.MEMORY_AND_DISK)
+    new = heard_songs(after).join(heard, ["user_id", "song_id"], "left_anti")
+    new = new.join(heard.select("user_id").distinct(), "user_id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
     listeners = new.select("user_id").distinct().count()
     popular = popular_songs(before).persist(StorageLevel.MEMORY_AND_DISK)
     found = [
         offered.join(new, ["user_id", "song_id"], "left_semi").select("user_id").distinct().count() if listeners else 0
-        for offered in (recommend_songs(before, k, popular), unheard(before, popular, k))
+        for offered in (recommend_songs(before, k, popular, heard), unheard(heard, popular, k))
     ]
     rates = [n / listeners if listeners else None for n in found]
-    for df in (plays, new, popular):
+    for df in (plays, heard, new, popular):
         df.unpersist()
     row = spark.createDataFrame([(cutoff, listeners, found[0], rates[0], found[1], rates[1])], HIT_RATE)
     return row.withColumn("cutoff", epoch_ms_to_timestamp("cutoff"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import tempfile
 import uuid
 from collections import Counter, defaultdict
@@ -151,6 +152,36 @@ def test_recommendations_recover_held_out_plays(spark):
     assert hits / len(held_out) > 0.5
 
 
+def test_affinities_equal_counting_steps_and_shuffle_no_pairs(spark):
+    # Made-up plays, some songs more often than others.
+    pick = random.Random(5)
+    rows = [(user, f"SO{int(30 * pick.random() ** 2):02d}", k * DAY // 9 + user) for user in range(25) for k in range(12)]
+    heard, steps = defaultdict(set), defaultdict(Counter)
+    for (user, song, _), (other, following, _) in zip(rows, rows[1:]):
+        if user == other and song != following:
+            steps[song][following] += 1
+            steps[following][song] += 1
+    for user, song, _ in rows:
+        heard[user].add(song)
+    expected = defaultdict(float)
+    for user, songs in heard.items():
+        for song in songs:
+            for beside in steps[song].keys() - songs:
+                expected[user, beside] += steps[song][beside] / steps[song].total() / len(songs)
+    plays = spark.createDataFrame(rows, "user_id int, song_id string, at long")
+    own = spark.createDataFrame([(u, s) for u, songs in heard.items() for s in songs], "user_id int, song_id string")
+    popular = models.popular_songs(plays).persist()
+    names = {r.place: r.song_id for r in popular.collect()}
+    found = models.affinities(plays, own, popular)
+    assert {(r.user_id, names[r.place]): r.affinity for r in found.collect()} == pytest.approx(dict(expected))
+    dealt = re.findall(r"hashpartitioning\(([^)]*)\)", found._jdf.queryExecution().executedPlan().toString())
+    assert not [d for d in dealt if "user_id" in d and ("place" in d or "song_id" in d or "beside" in d)]
+    asked = popular.where("place <= 3").crossJoin(own.select("user_id").distinct()).join(own, ["user_id", "song_id"], "left_anti")
+    some = models.affinities(plays, own, popular, asked.select("user_id", "place", "share")).collect()
+    wanted = {(u, names[p]): expected.get((u, names[p]), 0.0) for u in heard for p in (1, 2, 3) if names[p] not in heard[u]}
+    assert {(r.user_id, names[r.place]): r.affinity for r in some} == pytest.approx(wanted)
+
+
 def test_hits_of_the_most_played_songs(spark):
     plays = [(r.at, r.user_id, r.song_id) for r in models.song_plays(spark, data_dir("sf0.01")).collect()]
     instants = sorted(p[0] for p in plays)
