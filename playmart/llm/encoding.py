@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -52,17 +52,20 @@ class Encoder:
         self.starts = np.zeros(1, np.int64)
         self.ids = np.empty(0, np.uint32)
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode pieces not seen before and append their ids to the memory."""
-        new = [p for p in pieces if p not in self.place]
-        if not new:
-            return
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
-        self.place.update(zip(new, range(len(self.starts) - 1, len(self.starts) - 1 + len(new))))
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
-        self.ids = np.concatenate([self.ids, flat])
+    def _places(self, pieces: list[str]) -> np.ndarray:
+        """Where the memory has each of these distinct pieces; those not seen before are encoded and appended to it."""
+        at = np.fromiter(map(self.place.get, pieces, repeat(-1)), np.int64, len(pieces))
+        unseen = np.flatnonzero(at < 0)
+        if len(unseen):
+            new = [pieces[i] for i in unseen.tolist()]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            lengths = np.fromiter(map(len, found), np.int64, len(found))
+            flat = np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
+            at[unseen] = np.arange(len(self.starts) - 1, len(self.starts) - 1 + len(new))
+            self.place.update(zip(new, at[unseen].tolist()))
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
+            self.ids = np.concatenate([self.ids, flat])
+        return at
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """(offsets, ids): text i has ids[offsets[i]:offsets[i+1]], the end id last; a null text is empty."""
@@ -73,11 +76,10 @@ class Encoder:
         split = pc.split_pattern(cut, CUT)
         owner = pc.list_parent_indices(split).to_numpy(zero_copy_only=False).astype(np.int64)
         coded = split.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.place) + len(distinct) > self.memory:
             self._forget()
-        self._learn(distinct)
-        at = np.fromiter(map(self.place.__getitem__, distinct), np.int64, len(distinct))
+        at = self._places(distinct)
         places = at[coded.indices.to_numpy(zero_copy_only=False)] if len(distinct) else np.empty(0, np.int64)
         starts, lengths = self.starts[places], self.starts[places + 1] - self.starts[places]
 

@@ -109,7 +109,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     ``start`` counts the ids of all documents before it over all files; ``ids``
     are little-endian unsigned 32-bit integers.  Only the totals of files are
-    put in one order, one row for each file.
+    put in one order, one row for each file, and sent to the tasks that read
+    the files, so that ids are not shuffled.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     # Spark numbers the files of a write by task, then within the task.
@@ -119,7 +120,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         "path", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("before")
     )
     rows = files.mapInArrow(_unpack, "path string, doc_id long, start long, n_tokens long, ids binary")
-    return rows.join(totals, "path").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids")
+    return rows.join(F.broadcast(totals), "path").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids")
 
 
 def token_file_index(spark: SparkSession, root: str, vocabulary: str | None = None, end_id: int = 2) -> DataFrame:

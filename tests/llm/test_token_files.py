@@ -72,6 +72,18 @@ def test_files_return_what_was_written(spark, documents, odd_rows):
     assert found == expected
 
 
+def test_ids_are_read_without_a_shuffle(spark, documents, odd_rows):
+    path = new_run_dir(spark, "test-token-files")
+    write_token_files(documents(odd_rows), path, vocabulary_file(VOCABULARIES[0]), end_id=2)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        plan = read_token_files(spark, path)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(path" not in plan
+
+
 def test_an_empty_table_gives_an_empty_result(spark, documents):
     path = new_run_dir(spark, "test-token-files")
     write_token_files(documents([]), path, vocabulary_file(VOCABULARIES[0]), end_id=2)
