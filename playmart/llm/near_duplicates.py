@@ -12,7 +12,9 @@ Links are confirmed on the full shingle sets.  No group is expanded into pairs:
 
 1. Documents with equal sets form a class with one representative.
 2. Under each key, documents are compared with the smallest one only.
-3. Documents that a key brings together but that are not yet connected are
+3. Under crowded keys, documents outside the largest component of the key are
+   compared with a few more members of it, so that few of them remain.
+4. Documents that a key brings together but that are not yet connected are
    compared in tiles of bounded size: those outside the largest component of the
    key against all others under it.  Signatures go first; full sets are sent only to the
    tiles, and for the documents, where two signatures are close.  A tile returns only
@@ -32,12 +34,14 @@ from playmart.llm.batches import by_text_size
 from playmart.llm.shingles import MIX, minhash, mix, shingle_sets
 from playmart.llm.storage import saved
 from playmart.operators.graph import connected_components
+from playmart.operators.membership import listed
 
 SYMBOLS, CHUNK = 64, 4
 #: One differing symbol is allowed in a chunk; two in every chunk is the first distance that may be missed.
 DISTANCE = 2 * (SYMBOLS // CHUNK) - 1
 TILE = 256  # documents on either side of a comparison
 PAIRS = 100_000  # signature pairs compared at once
+LEADERS = 3  # further members of a key's largest component that the others are compared with
 
 
 def _sign(width: int):
@@ -215,11 +219,19 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _links_between(filed: DataFrame, components: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (src, dst) that connect documents under a common key but in different components."""
-    placed = filed.select("key", "doc_id").join(components, "doc_id")
+def _close_pairs(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Pairs (a, b) with close signatures."""
+    return (
+        pairs.join(signatures.select(F.col("doc_id").alias("a"), F.col("signature").alias("sign_a")), "a")
+        .join(signatures.select(F.col("doc_id").alias("b"), F.col("signature").alias("sign_b")), "b")
+        .mapInArrow(_close, "a long, b long")
+    )
+
+
+def _mixed_keys(placed: DataFrame) -> DataFrame:
+    """Keys whose documents are in different components: key, n (documents), largest (component) and n_largest."""
     per_component = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
-    mixed = (
+    return (
         per_component.groupBy("key")
         .agg(
             F.count(F.lit(1)).alias("components"),
@@ -229,8 +241,28 @@ def _links_between(filed: DataFrame, components: DataFrame, signatures: DataFram
         .where("components > 1")
         .select("key", "n", F.col("largest.n").alias("n_largest"), F.col("largest.component").alias("largest"))
     )
+
+
+def _with_leaders(filed: DataFrame, components: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``components`` after comparing documents under crowded keys with members of the largest component there."""
+    placed = filed.select("key", "doc_id").join(components, "doc_id")
+    crowded = saved(_mixed_keys(placed).where(F.col("n") > TILE).select("key", "largest"), "crowded-keys")
+    if crowded.isEmpty():
+        return components
+    rows = placed.join(crowded, "key")
+    # The same few orders of all documents for every key, so that keys mostly agree on their leaders.
+    first = [F.min_by("doc_id", F.xxhash64("doc_id", F.lit(k))) for k in range(LEADERS)]
+    leaders = rows.where("component = largest").groupBy("key").agg(F.array_distinct(F.array(*first)).alias("leaders"))
+    others = rows.where("component != largest").join(leaders, "key").select("doc_id", "leaders").distinct()
+    pairs = others.select(F.explode("leaders").alias("a"), F.col("doc_id").alias("b")).distinct()
+    return saved(_merged(components, _confirm(_close_pairs(pairs, signatures), sets, percent)), "components")
+
+
+def _links_between(filed: DataFrame, components: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (src, dst) that connect documents under a common key but in different components."""
+    placed = filed.select("key", "doc_id").join(components, "doc_id")
     rows = (
-        placed.join(mixed, "key")
+        placed.join(_mixed_keys(placed), "key")
         .withColumn("key_number", F.shiftright("key", 48).cast("int"))
         .withColumn("small", F.col("component") != F.col("largest"))
         .withColumn("lefts", F.ceil((F.col("n") - F.col("n_largest")) / TILE).cast("int"))
@@ -279,20 +311,15 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
     keys = signatures.mapInArrow(_file, "key long, doc_id long")
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first_id")).where("n > 1")
     filed = saved(keys.join(shared, "key").select("key", "doc_id", "first_id"), "shared-keys")
-    # Stored, so that Spark knows its size and sends it to the texts where it is small.
     members = saved(filed.select("doc_id").distinct(), "members")
     sets = saved(
-        docs.join(members, "doc_id", "left_semi").mapInArrow(_shingle_lists(width), "doc_id long, shingles array<long>"),
+        listed(docs.select("doc_id", "text"), F.col("doc_id"), members).mapInArrow(_shingle_lists(width), "doc_id long, shingles array<long>"),
         "shingle-sets",
     )
 
     to_first = filed.where("doc_id != first_id").select(F.col("first_id").alias("a"), F.col("doc_id").alias("b")).distinct()
-    close = (
-        to_first.join(signatures.select(F.col("doc_id").alias("a"), F.col("signature").alias("sign_a")), "a")
-        .join(signatures.select(F.col("doc_id").alias("b"), F.col("signature").alias("sign_b")), "b")
-        .mapInArrow(_close, "a long, b long")
-    )
-    components = saved(_merged(members.select("doc_id", F.col("doc_id").alias("component")), _confirm(close, sets, percent)), "components")
+    components = saved(_merged(members.select("doc_id", F.col("doc_id").alias("component")), _confirm(_close_pairs(to_first, signatures), sets, percent)), "components")
+    components = _with_leaders(filed, components, signatures, sets, percent)
     components = _merged(components, _links_between(filed, components, signatures, sets, percent))
 
     placed = classes.join(components.withColumnRenamed("doc_id", "first_id"), "first_id", "left")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pyarrow.parquet as pq
 import pytest
 
+from playmart.llm import near_duplicates as near
 from playmart.llm.near_duplicates import near_duplicate_groups, near_duplicates
 from tests.conftest import data_dir
 from tests.llm.conftest import made_up_text
@@ -74,6 +76,22 @@ def test_large_groups_of_different_copies(documents):
     assert found(near_duplicate_groups(documents(rows))) == groups(rows)
 
 
+def test_few_components_of_a_large_group_are_left_to_tiles(documents, monkeypatch):
+    base, left = made_up_text(7, 150), []
+    pick = random.Random(7)
+    # Copies with one change are linked with all others; those with three, hardly with one another.
+    rows = [(k, changed(base, pick.sample(range(5, 145), 3 if k % 2 else 1))) for k in range(900)]
+    between = near._links_between
+
+    def links(filed, components, *rest):
+        left.append(components.select("component").distinct().count())
+        return between(filed, components, *rest)
+
+    monkeypatch.setattr(near, "_links_between", links)
+    assert found(near_duplicate_groups(documents(rows))) == groups(rows)
+    assert left[0] < 50
+
+
 def test_rows_without_an_id_and_repeated_ids(documents):
     text = made_up_text(4, 30)
     rows = near_duplicate_groups(documents([(None, text), (5, text), (5, text), (9, text), (None, None)])).collect()
