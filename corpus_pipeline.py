@@ -6,7 +6,7 @@ the columns of ``documents``; the last one returns the packed pieces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm.contamination import contaminated_documents
@@ -17,25 +17,20 @@ from playmart.llm.packing import pack_documents
 from playmart.llm.quality import fit_quality
 from playmart.llm.storage import saved
 from playmart.llm.toxicity import TOXIC, fit_toxicity
+from playmart.operators.membership import listed, unlisted
 
 POOR = 0.3  # documents of a lower quality score go
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is in ``rejected``; rows without an id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
-
-
 def _unused(name: str, docs: DataFrame) -> str:
     while name in docs.columns:
         name += "_"
     return name
 
 
-def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """``docs`` with a stored number for every row, also of those without an id, and the name of its column."""
-    row = _unused("row", docs)
-    return saved(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-rows"), row
+def _row() -> Column:
+    """A name for a document by its id and text; rows without an id have one too."""
+    return F.xxhash64("doc_id", "text")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,23 +52,23 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     The smallest doc_id of a group stays; a row without an id stays if no row of its group has one.
     """
-    rows, row = _numbered(docs)
-    groups = near_duplicate_groups(rows.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row), "component_id")
-    named = groups.join(rows.select(row, F.col("doc_id").cast("long").alias("doc_id")), row)
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row))
-    stay = saved(named.groupBy("component_id").agg(first.alias("first")).select(f"first.{row}"), "kept-rows")
-    kept = rows.join(stay, row, "left_semi").select(*docs.columns)
-    repeated = kept.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("doc_id IS NOT NULL AND n > 1")
-    repeated = saved(repeated.select("doc_id"), "repeated-ids")  # Spark then knows how small it is
-    again = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns)
-    return _without(kept, repeated).unionByName(again.dropDuplicates(["doc_id", "text"]))
+    groups = near_duplicate_groups(docs.select(_row().alias("doc_id"), "text")).withColumnRenamed("doc_id", "row")
+    counted = groups.groupBy("row", "component_id", "n_shingles").agg(F.count(F.lit(1)).alias("n"))
+    named = saved(counted.join(docs.select(_row().alias("row"), F.col("doc_id").cast("long").alias("doc_id")).distinct(), "row"), "named-groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    stay = named.groupBy("component_id").agg(first.alias("first")).select("first.row", F.lit(True).alias("stays"))
+    # Texts without words are in no group, so those without an id all stay.
+    repeated = F.col("stays") & (F.col("n") > 1) & (F.col("doc_id").isNotNull() | (F.col("n_shingles") > 0))
+    marked = named.join(stay, "row", "left").select("row", F.coalesce(repeated, F.lit(False)).alias("repeated"), "stays")
+    marked = saved(marked.where("repeated OR stays IS NULL"), "rows-to-drop")
+    again = listed(docs, _row(), marked.where("repeated").select("row")).dropDuplicates(["doc_id", "text"])
+    return unlisted(docs, _row(), marked.select("row")).unionByName(again)
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of the benchmark."""
-    rows, row = _numbered(docs)
-    found = contaminated_documents(rows.select(F.col(row).alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return rows.join(found.where("contaminated").select(F.col("doc_id").alias(row)), row, "left_anti").select(*docs.columns)
+    found = contaminated_documents(docs.select(_row().alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return unlisted(docs, _row(), saved(found.where("contaminated").select("doc_id").distinct(), "contaminated-rows"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -43,6 +43,17 @@ def test_rows_without_an_id_are_compared_too(spark, documents):
     assert left(corpus_pipeline.uncontaminated) == {(None, copied), (1, copied), (3, copied), (2, one), (2, other), (None, None)}
 
 
+def test_repeated_rows_stay_once_and_no_texts_are_stored(spark, documents, monkeypatch):
+    text, stored = made_up_text(4, 50), []
+    save = corpus_pipeline.saved
+    monkeypatch.setattr(corpus_pipeline, "saved", lambda df, purpose: stored.append(df.columns) or save(df, purpose))
+    docs = documents([(1, text), (1, text), (2, None), (2, None), (None, None), (None, None), (None, "a b"), (None, "a b")])
+    left = [(r["doc_id"], r["text"]) for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()]
+    assert sorted(left, key=str) == sorted([(1, text), (2, None), (None, None), (None, None), (None, "a b")], key=str)
+    assert corpus_pipeline.uncontaminated(spark, docs, data_dir("sf0.001")).count() == 8
+    assert stored and not any("text" in columns for columns in stored)
+
+
 @pytest.mark.parametrize("scale", ["odd"])
 def test_nulls_and_repeats_pass_every_stage(spark, scale):
     docs = spark.read.parquet(f"{data_dir(scale)}/documents.parquet").withColumn("score", F.lit("x"))
