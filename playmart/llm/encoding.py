@@ -8,7 +8,9 @@ cuts, so the ids equal those of encoding each text in one go.
 
 from __future__ import annotations
 
+import codecs
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain, repeat
 
@@ -23,7 +25,9 @@ CUT = "\x00"
 WORD_THEN_MARK = r"([0-9A-Za-zÀ-ÖØ-öø-ÿ])([!-&(-/:-@\[-`{-~])"
 #: White space after a space joins it, and a cut character in the text would be taken for a cut.
 ENCODE_WHOLE = r" (\s|\x85|\xA0|\p{Z}|$)|\x00"
-
+#: Vocabularies of bytes write each byte as a visible character: those that aren't visible, in order, from 256 on.
+UNSEEN_BYTES = [*range(33), *range(127, 161), 173]
+BYTE_NAMES = "".join(chr(256 + UNSEEN_BYTES.index(b) if b in UNSEEN_BYTES else b) for b in range(256))
 
 ENCODED_BYTES = 1_000_000  # of text encoded at once; ids and their places take many times as much
 
@@ -45,8 +49,35 @@ class Encoder:
         # A tokenizer that ignores case and white space meets fewer distinct pieces without them.
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.plain = ids(" \n A  B ") == ids("a b") and not ids(" \n")
+        self.word = self._word_pattern(ids)
         self._forget()
 
+    def _word_ids(self, words: list[str]) -> Iterator[list[int]]:
+        """The ids of words, straight from the vocabulary: without normalising and splitting them."""
+        tokenize = self.tokenizer.model.tokenize
+        named, _ = codecs.charmap_decode("\n".join(words).encode(), "strict", BYTE_NAMES)
+        for word in named.split(BYTE_NAMES[ord("\n")]) if words else []:
+            yield [token.id for token in tokenize(word)]
+
+    def _word_pattern(self, ids) -> re.Pattern | None:
+        """Pieces that ``_word_ids`` encodes as the tokenizer does: runs of letters that it neither changes nor splits."""
+        if any(not token.special for token in self.tokenizer.get_added_tokens_decoder().values()):
+            return None
+        letters = [c for c in map(chr, range(ord("A"), 0x250)) if c.isalpha()]
+        kept = "".join(c for c, found in zip(letters, self._word_ids(letters)) if found and found == ids(c))
+        space = "" if self.plain else " "
+        if not kept or next(self._word_ids([space + kept])) != ids(space + kept):
+            return None
+        return re.compile(f"{space}[{kept}]+")
+
+    def _encoded(self, pieces: list[str]) -> list[list[int]]:
+        """The ids of each piece."""
+        is_word = [self.word is not None and self.word.fullmatch(piece) is not None for piece in pieces]
+        words = self._word_ids([piece for piece, word in zip(pieces, is_word) if word])
+        rest = [piece for piece, word in zip(pieces, is_word) if not word]
+        others = iter(self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))
+        return [next(words) if word else next(others).ids for word in is_word]
+
     def _forget(self) -> None:
         self.place: dict[str, int] = {}
         self.starts = np.zeros(1, np.int64)
@@ -58,7 +89,7 @@ class Encoder:
         unseen = np.flatnonzero(at < 0)
         if len(unseen):
             new = [pieces[i] for i in unseen.tolist()]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            found = self._encoded(new)
             lengths = np.fromiter(map(len, found), np.int64, len(found))
             flat = np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
             at[unseen] = np.arange(len(self.starts) - 1, len(self.starts) - 1 + len(new))

@@ -27,9 +27,9 @@ def _selectors(width: np.ndarray) -> np.ndarray:
     reach = 1
     for selector in range(14, -1, -1):
         step = int(COUNTS[selector]) - reach
-        most[:, : 2 * BLOCK - step] = np.maximum(most[:, : 2 * BLOCK - step], most[:, step:])
+        np.maximum(most[:, : 2 * BLOCK - step], most[:, step:], out=most[:, : 2 * BLOCK - step])
         reach += step
-        chosen[most[:, :BLOCK] <= WIDTHS[selector]] = selector
+        np.copyto(chosen, np.uint8(selector), where=most[:, :BLOCK] <= WIDTHS[selector])
     return chosen
 
 
@@ -58,8 +58,10 @@ def _encode_slice(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for s in np.unique(selector):
         if WIDTHS[s]:
             rows = np.flatnonzero(selector == s)
+            place, packed = block[rows] * (2 * BLOCK) + start[rows], words[rows]
             for k in range(COUNTS[s]):
-                words[rows] |= table[block[rows], start[rows] + k] << np.uint64(k * WIDTHS[s])
+                packed |= table.take(place + k) << np.uint64(k * WIDTHS[s])
+            words[rows] = packed
     return words, np.bincount(block, minlength=blocks)
 
 
@@ -89,14 +91,15 @@ def decode(words: np.ndarray, block_starts: np.ndarray, escapes: np.ndarray, cou
         before = np.cumsum(held) - held
         block = np.repeat(np.arange(blocks), np.diff(cuts))
         start = before - before[cuts[:-1] - cuts[0]][block]
-        table = np.zeros((blocks, 2 * BLOCK), np.uint64)
+        table = np.zeros(blocks * 2 * BLOCK, np.uint64)
         for s in np.unique(selector):
             if WIDTHS[s]:
                 rows = np.flatnonzero(selector == s)
+                place, packed = block[rows] * (2 * BLOCK) + start[rows], part[rows]
                 mask = np.uint64((1 << int(WIDTHS[s])) - 1)
                 for k in range(COUNTS[s]):
-                    table[block[rows], start[rows] + k] = (part[rows] >> np.uint64(k * WIDTHS[s])) & mask
-        flat = table[:, :BLOCK].reshape(-1)
+                    table[place + k] = (packed >> np.uint64(k * WIDTHS[s])) & mask
+        flat = table.reshape(blocks, 2 * BLOCK)[:, :BLOCK].reshape(-1)
         out[first * BLOCK : (first + blocks) * BLOCK] = flat[: count - first * BLOCK]
     if len(escapes):
         out[out == ESCAPE] = escapes

@@ -60,6 +60,30 @@ def test_pieces_encode_as_whole_texts(vocabulary, odd_rows):
         assert ids[offsets[k] : offsets[k + 1]].tolist() == alone(text), repr(text)[:200]
 
 
+@pytest.mark.parametrize("vocabulary", VOCABULARIES)
+def test_plain_words_are_neither_normalised_nor_split(vocabulary):
+    encoder, slow = Encoder(vocabulary_file(vocabulary)), []
+    tokenizer = encoder.tokenizer
+
+    class Watched:
+        model = tokenizer.model
+
+        def encode_batch_fast(self, pieces, **options):
+            slow.extend(pieces)
+            return tokenizer.encode_batch_fast(pieces, **options)
+
+    encoder.tokenizer = Watched()
+    # The last words are changed or split by one tokenizer at least.
+    words = ["rivers", "élève", "œuvre", "naïve", "ŝanĝo", "qzxvkjwàñÿ" * 9]
+    odd = ["ÉLÈVE", "İz", "e\u0301te\u0301", "don't", "a1b2", "漢字", "ΣαΣ", "x\u0301"]
+    texts = [" " + " ".join(words), " " + " ".join(odd), *words, *odd]
+    offsets, ids = encoder.encode(pa.array(texts[:1]))
+    assert not set(slow) - {""}
+    offsets, ids = encoder.encode(pa.array(texts))
+    alone = plain(vocabulary)
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [alone(text) for text in texts]
+
+
 def test_files_return_what_was_written(spark, documents, odd_rows):
     path = new_run_dir(spark, "test-token-files")
     write_token_files(documents(odd_rows), path, vocabulary_file(VOCABULARIES[0]), end_id=2)
