@@ -12,8 +12,9 @@ Links are confirmed on the full shingle sets.  No group is expanded into pairs:
 
 1. Documents with equal sets form a class with one representative.
 2. Under each key, documents are compared with the smallest one only.
-3. Under crowded keys, documents outside the largest component of the key are
-   compared with a few more members of it, so that few of them remain.
+3. Documents under crowded keys may share little but a frequent passage.  They are
+   filed anew, under those of their rarest shingles of which linked sets share one,
+   and compared with the most typical member of the largest component there.
 4. Documents that a key brings together but that are not yet connected are
    compared in tiles of bounded size: those outside the largest component of the
    key against all others under it.  Signatures go first; full sets are sent only to the
@@ -23,11 +24,12 @@ Links are confirmed on the full shingle sets.  No group is expanded into pairs:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm.batches import by_text_size
@@ -41,7 +43,8 @@ SYMBOLS, CHUNK = 64, 4
 DISTANCE = 2 * (SYMBOLS // CHUNK) - 1
 TILE = 256  # documents on either side of a comparison
 PAIRS = 100_000  # signature pairs compared at once
-LEADERS = 3  # further members of a key's largest component that the others are compared with
+SIZE_STEP = 1.05  # between classes of set sizes
+SHINGLE_KEY = -(2**63)  # the sign sets keys made of shingles apart from those made of symbols
 
 
 def _sign(width: int):
@@ -132,7 +135,8 @@ def _common(one: np.ndarray, sets: np.ndarray, offsets: np.ndarray, others: np.n
 def _close_rows(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of rows (left, right) of one tile with close signatures and different components, many at a time.
 
-    A pair counts under the first key that both documents share, and once where both are outside the largest component.
+    A pair counts under the first key of symbols that both documents share, under each key made of a
+    shingle, and once where both are outside the largest component.
     """
     tile, key, doc, component, small, is_left = (
         table.column(c).to_numpy() for c in ("tile", "key_number", "doc_id", "component", "small", "is_left")
@@ -151,7 +155,7 @@ def _close_rows(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         equal = symbols[a] == symbols[b]
         near = equal.sum(axis=1) >= SYMBOLS - DISTANCE
         a, b, equal = a[near], b[near], equal[near]
-        here = _first_key(equal) == key[a]
+        here = (key[a] < 0) | (_first_key(equal) == key[a])
         yield a[here], b[here]
 
 
@@ -243,18 +247,61 @@ def _mixed_keys(placed: DataFrame) -> DataFrame:
     )
 
 
-def _with_leaders(filed: DataFrame, components: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``components`` after comparing documents under crowded keys with members of the largest component there."""
+def _size_class(size: Column) -> Column:
+    return F.floor(F.log(size) / math.log(SIZE_STEP)).cast("int")
+
+
+def _rare_shingles(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The documents of ``crowd`` under keys made of their rarest shingles: key, doc_id and typical.
+
+    The sizes of two sets give the least number of shingles that they share if they are linked.  So, in one order of all
+    shingles, rarest first, the first shared one stands so early in both that at least as many can follow.  Each
+    document is filed under its shingles up to that place, for every class of sizes that its partner may have.
+    Shingles that no other document has come first and bring none together.  Of ``typical`` documents, many
+    others have the shingles.
+    """
+    shingles = sets.join(crowd, "doc_id", "left_semi").select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    shared = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    rarest = F.array_sort(F.collect_list(F.struct("n", "shingle")))
+    found = shingles.join(shared, "shingle").groupBy("doc_id", "size").agg(rarest.alias("shared"), F.sum("n").alias("total"))
+    own, other = _size_class(F.col("size")), F.col("other")
+    partners = F.sequence(_size_class(F.ceil(F.col("size") * percent / 100)), _size_class(F.floor(F.col("size") * 100 / percent)))
+    smallest = F.greatest(F.floor(F.pow(F.lit(SIZE_STEP), other)) - 1, F.lit(1))
+    least = F.ceil(percent * (F.col("size") + smallest) / (100 + percent) - 1e-6)
+    rows = (
+        found.withColumn("other", F.explode(partners))
+        .withColumn("length", (F.size("shared") + 1 - least).cast("int"))
+        .where("length > 0")
+        .withColumn("first", F.explode(F.slice("shared", 1, F.col("length"))))
+        .select(
+            F.xxhash64("first.shingle", F.least(own, other), F.greatest(own, other)).bitwiseOR(F.lit(SHINGLE_KEY)).alias("key"),
+            "doc_id",
+            (F.col("total") / F.col("size")).alias("typical"),
+            own.alias("own"),
+            "other",
+        )
+    )
+    # Where all documents of a key are of one class and look for partners of another, there are none.
+    met = rows.groupBy("key").agg(F.min("own").alias("low"), F.max("own").alias("high"), F.min("other").alias("least"), F.max("other").alias("most"))
+    return rows.join(met.where("low = least AND high = most"), "key").select("key", "doc_id", "typical")
+
+
+def _filed_by_shingles(filed: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame | None]:
+    """(``filed`` without crowded keys of several components, the documents of those keys under their rarest shingles)."""
     placed = filed.select("key", "doc_id").join(components, "doc_id")
-    crowded = saved(_mixed_keys(placed).where(F.col("n") > TILE).select("key", "largest"), "crowded-keys")
+    crowded = saved(_mixed_keys(placed).where(F.col("n") > TILE).select("key"), "crowded-keys")
     if crowded.isEmpty():
-        return components
-    rows = placed.join(crowded, "key")
-    # The same few orders of all documents for every key, so that keys mostly agree on their leaders.
-    first = [F.min_by("doc_id", F.xxhash64("doc_id", F.lit(k))) for k in range(LEADERS)]
-    leaders = rows.where("component = largest").groupBy("key").agg(F.array_distinct(F.array(*first)).alias("leaders"))
-    others = rows.where("component != largest").join(leaders, "key").select("doc_id", "leaders").distinct()
-    pairs = others.select(F.explode("leaders").alias("a"), F.col("doc_id").alias("b")).distinct()
+        return filed, None
+    crowd = filed.join(crowded, "key", "left_semi").select("doc_id").distinct()
+    return filed.join(crowded, "key", "left_anti"), saved(_rare_shingles(crowd, sets, percent), "rare-shingles")
+
+
+def _with_leaders(rare: DataFrame, components: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``components`` after comparing documents with the most typical one of the largest component under each key."""
+    placed = rare.join(components, "doc_id")
+    rows = placed.join(_mixed_keys(placed), "key")
+    leaders = rows.where("component = largest").groupBy("key").agg(F.max_by("doc_id", F.struct("typical", "doc_id")).alias("a"))
+    pairs = rows.where("component != largest").join(leaders, "key").select("a", F.col("doc_id").alias("b")).distinct()
     return saved(_merged(components, _confirm(_close_pairs(pairs, signatures), sets, percent)), "components")
 
 
@@ -319,7 +366,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
 
     to_first = filed.where("doc_id != first_id").select(F.col("first_id").alias("a"), F.col("doc_id").alias("b")).distinct()
     components = saved(_merged(members.select("doc_id", F.col("doc_id").alias("component")), _confirm(_close_pairs(to_first, signatures), sets, percent)), "components")
-    components = _with_leaders(filed, components, signatures, sets, percent)
+    filed, rare = _filed_by_shingles(filed, components, sets, percent)
+    if rare is not None:
+        components = _with_leaders(rare, components, signatures, sets, percent)
+        filed = filed.select("key", "doc_id").unionByName(rare.select("key", "doc_id"))
     components = _merged(components, _links_between(filed, components, signatures, sets, percent))
 
     placed = classes.join(components.withColumnRenamed("doc_id", "first_id"), "first_id", "left")

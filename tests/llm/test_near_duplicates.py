@@ -92,6 +92,25 @@ def test_few_components_of_a_large_group_are_left_to_tiles(documents, monkeypatc
     assert left[0] < 50
 
 
+def test_documents_that_share_only_a_frequent_passage_are_not_compared_all_with_all(documents, monkeypatch):
+    passage, pairs = made_up_text(8, 110), []
+    pick = random.Random(8)
+    rows = [(k, f"{passage} {made_up_text(2000 + k, pick.randint(40, 50))}") for k in range(900)]
+    # Some have a near copy, of about the same size or shorter.
+    rows += [(1000 + k, changed(rows[k][1], [70])) for k in range(0, 900, 9)]
+    rows += [(2000 + k, rows[k][1].rsplit(" ", 12)[0]) for k in range(0, 900, 7)]
+    between = near._links_between
+
+    def links(filed, components, *rest):
+        under = near._mixed_keys(filed.select("key", "doc_id").join(components, "doc_id"))
+        pairs.append(under.selectExpr("coalesce(sum(n * (n - n_largest)), 0) AS pairs").first()["pairs"])
+        return between(filed, components, *rest)
+
+    monkeypatch.setattr(near, "_links_between", links)
+    assert found(near_duplicate_groups(documents(rows))) == groups(rows)
+    assert pairs[0] < 1000 * len(rows)
+
+
 def test_rows_without_an_id_and_repeated_ids(documents):
     text = made_up_text(4, 30)
     rows = near_duplicate_groups(documents([(None, text), (5, text), (5, text), (9, text), (None, None)])).collect()
